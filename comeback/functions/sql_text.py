@@ -1,0 +1,35 @@
+"""Text snippets for the DuckDB statements that state what queries return.
+
+The statements are written independently of the Spark plans (plain
+``NTILE``, self-joins and join-backs); these helpers only spell out the
+exact half-away-from-zero rounding, which DuckDB has no function for.
+"""
+
+from __future__ import annotations
+
+
+def half_up(num: str, den: str, places: int = 2) -> str:
+    """DuckDB text for ``num / den`` rounded half away from zero, as a DOUBLE.
+
+    ``num`` and ``den`` must be exact integers (scale them first).
+    """
+    n = f"(CAST({num} AS HUGEINT) * {10**places})"
+    d = f"CAST({den} AS HUGEINT)"
+    q = f"((2 * ABS({n}) + ABS({d})) // (2 * ABS({d})))"
+    signed = f"(CASE WHEN ({n} < 0) <> ({d} < 0) THEN -{q} ELSE {q} END)"
+    return f"(CASE WHEN {d} = 0 THEN NULL ELSE CAST({signed} AS DOUBLE) / {float(10**places)} END)"
+
+
+def half_up_decimal(num: str, den: str, places: int = 2) -> str:
+    """As :func:`half_up`, as an exact ``DECIMAL(18, places)``."""
+    n = f"(CAST({num} AS HUGEINT) * {10**places})"
+    d = f"CAST({den} AS HUGEINT)"
+    q = f"((2 * ABS({n}) + ABS({d})) // (2 * ABS({d})))"
+    signed = f"(CASE WHEN ({n} < 0) <> ({d} < 0) THEN -{q} ELSE {q} END)"
+    unit = "0." + "0" * (places - 1) + "1" if places else "1"
+    return f"(CASE WHEN {d} = 0 THEN NULL ELSE CAST(CAST({signed} AS DECIMAL(38,0)) * {unit} AS DECIMAL(18,{places})) END)"
+
+
+def cents(x: str) -> str:
+    """Exact integer cents of a DECIMAL(., 2) amount."""
+    return f"CAST(({x}) * 100 AS HUGEINT)"
