@@ -1,0 +1,112 @@
+"""Each query with a SQL statement of its result equals that statement run in DuckDB.
+
+The statements live beside the operators and are written independently of
+them (plain NTILE, self-joins, join-backs), so agreement checks the Spark
+rewrites.  They run over the sf0.01 uploads and over the small odd copy,
+which holds nulls, copied rows and repeated keys.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import os
+
+import pytest
+
+from comeback.operators import cohorts, customers, profile, profiling, purchases, reports, repeat_drivers, segments
+from comeback.plans import queries as q
+from tests.conftest import duck_over
+
+CASES = {
+    "read_category_lookup": (
+        q.read_category_lookup,
+        "SELECT string_field_0 AS category, string_field_1 AS category_english "
+        "FROM category_translation WHERE string_field_0 IS NULL OR string_field_0 <> 'product_category_name'",
+    ),
+    "table_row_counts": (q.table_row_counts, profiling.TABLE_ROW_COUNTS_SQL),
+    "order_status_distribution": (q.order_status_distribution, profiling.ORDER_STATUS_DISTRIBUTION_SQL),
+    "monthly_order_volume": (q.monthly_order_volume, profiling.MONTHLY_ORDER_VOLUME_SQL),
+    "customer_identity_audit": (q.customer_identity_audit, profiling.CUSTOMER_IDENTITY_AUDIT_SQL),
+    "repeat_purchase_rate": (q.repeat_purchase_rate, profiling.REPEAT_PURCHASE_RATE_SQL),
+    "data_quality_report": (q.data_quality_report, profiling.DATA_QUALITY_REPORT_SQL),
+    "build_customer_master_table": (q.build_customer_master_table, customers.CUSTOMER_MASTER_SQL),
+    "customer_master_order_value": (q.customer_master_order_value, customers.CUSTOMER_MASTER_ORDER_VALUE_SQL),
+    "customer_master_summary": (q.customer_master_summary, customers.CUSTOMER_MASTER_SUMMARY_SQL),
+    "kpi_summary": (q.kpi_summary, customers.KPI_SUMMARY_SQL),
+    "read_result_csv": (q.read_result_csv, customers.KPI_SUMMARY_SQL),
+    "kpi_by_snapshot_month": (q.kpi_by_snapshot_month, customers.KPI_BY_SNAPSHOT_MONTH_SQL),
+    "benchmark_gap": (q.benchmark_gap, reports.BENCHMARK_GAP_SQL),
+    "build_rfm_segments_table": (q.build_rfm_segments_table, segments.RFM_SEGMENTS_SQL),
+    "rfm_segment_summary": (q.rfm_segment_summary, segments.RFM_SEGMENT_SUMMARY_SQL),
+    "clv_by_segment": (q.clv_by_segment, segments.CLV_BY_SEGMENT_SQL),
+    "dormant_share": (q.dormant_share, segments.DORMANT_SHARE_SQL),
+    "at_risk_customers": (q.at_risk_customers, segments.AT_RISK_CUSTOMERS_SQL),
+    "campaign_impact": (q.campaign_impact, segments.CAMPAIGN_IMPACT_SQL),
+    "campaign_target_list": (q.campaign_target_list, segments.CAMPAIGN_TARGET_LIST_SQL),
+    "rfm_score_grid": (q.rfm_score_grid, segments.RFM_SCORE_GRID_SQL),
+    "segment_size_ranking": (q.segment_size_ranking, reports.SEGMENT_SIZE_RANKING_SQL),
+    "segment_revenue_ranking": (q.segment_revenue_ranking, reports.SEGMENT_REVENUE_RANKING_SQL),
+    "clv_tiers": (q.clv_tiers, reports.CLV_TIERS_SQL),
+    "customer_retention_profile": (q.customer_retention_profile, profile.CUSTOMER_RETENTION_PROFILE_SQL),
+    "purchase_sequence": (q.purchase_sequence, purchases.PURCHASE_SEQUENCE_SQL),
+    "first_to_second_purchase": (q.first_to_second_purchase, purchases.FIRST_TO_SECOND_PURCHASE_SQL),
+    "second_purchase_summary": (q.second_purchase_summary, purchases.SECOND_PURCHASE_SUMMARY_SQL),
+    "time_to_return": (q.time_to_return, purchases.TIME_TO_RETURN_SQL),
+    "return_window_series": (q.return_window_series, reports.RETURN_WINDOW_SERIES_SQL),
+    "build_cohort_retention_table": (q.build_cohort_retention_table, cohorts.COHORT_RETENTION_SQL),
+    "cohort_export": (q.cohort_export, cohorts.COHORT_EXPORT_SQL),
+    "cohort_matrix": (q.cohort_matrix, cohorts.COHORT_MATRIX_SQL),
+    "cohort_month_summary": (q.cohort_month_summary, cohorts.COHORT_MONTH_SUMMARY_SQL),
+    "cohort_revenue_retention": (q.cohort_revenue_retention, cohorts.COHORT_REVENUE_RETENTION_SQL),
+    "category_repeat_rate": (q.category_repeat_rate, repeat_drivers.CATEGORY_REPEAT_RATE_SQL),
+    "category_repeat_rate_untranslated": (
+        q.category_repeat_rate_untranslated,
+        repeat_drivers.CATEGORY_REPEAT_RATE_UNTRANSLATED_SQL,
+    ),
+    "category_next_purchase": (q.category_next_purchase, repeat_drivers.CATEGORY_NEXT_PURCHASE_SQL),
+    "review_repeat_rate": (q.review_repeat_rate, repeat_drivers.REVIEW_REPEAT_RATE_SQL),
+    "review_repeat_rate_per_person": (q.review_repeat_rate_per_person, repeat_drivers.REVIEW_REPEAT_RATE_PER_PERSON_SQL),
+    "review_score_gap": (q.review_score_gap, repeat_drivers.REVIEW_SCORE_GAP_SQL),
+}
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return round(v, 6)
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 6)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    return v
+
+
+def _rows(rows):
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+
+
+def _compare(spark, location, name):
+    fn, sql = CASES[name]
+    df = fn(spark, location)
+    got = _rows(df.collect())
+    con = duck_over(location)
+    want_rel = con.execute(sql)
+    want_cols = [d[0] for d in want_rel.description]
+    want = _rows(want_rel.fetchall())
+    assert df.columns == want_cols, name
+    assert got == want, name
+    return got
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_sql_at_sf001(spark, data_dir, name):
+    _compare(spark, os.path.join(data_dir, "sf0.01"), name)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_sql_on_odd_rows(spark, data_dir, name):
+    _compare(spark, os.path.join(data_dir, "odd"), name)
+
+
+def test_flagship_is_not_empty(spark, data_dir):
+    assert _compare(spark, os.path.join(data_dir, "sf0.01"), "clv_by_segment")
