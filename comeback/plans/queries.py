@@ -301,3 +301,13 @@ def findings_report_build(spark, location):
     out = _out(spark, location, "findings")
     jobs.export_retention_results(_in(spark, location), out, CFG)
     return jobs.findings_report_build(spark, out, CFG)
+
+
+def repeat_purchase_propensity(spark, location):
+    from comeback.operators import propensity
+
+    i = _in(spark, location)
+    inputs = propensity.PropensityInputs(
+        i.shop_orders, i.buyers, i.order_payments, i.order_reviews, i.order_lines, i.products
+    )
+    return propensity.repeat_purchase_propensity(inputs, CFG)
