@@ -3,11 +3,22 @@
 The stored master keeps mergeable per-person totals (orders, revenue, paid
 pairs, first and last purchase time).  An order and all its copies share a
 purchase day, and its payment and buyer rows arrive with it, so a day's
-totals add onto the stored ones exactly.  Only the people a batch touches
-are rewritten: each applied batch appends their merged rows to an upsert
-log, and the master is the latest row per person.  A registry of applied
-days makes re-applying a batch a no-op and lets a stopped run resume with
-the next batch.
+totals add onto the stored ones exactly.
+
+Layout under ``root``:
+
+* ``log/batch_id=N``: the merged rows of the people batch N touched (an
+  upsert: each row replaces that person's earlier row);
+* ``snapshot/batch_id=N``: every person's current row as of batch N, written
+  every ``compact_every`` batches so that a merge reads one snapshot and at
+  most ``compact_every`` log folders, never the whole history;
+* ``days/<day>=<N>``: an empty marker, written after batch N's rows, that
+  registers the day as applied.
+
+A batch whose marker is missing is not part of the master, so a stop between
+writing the rows and the marker leaves nothing half applied: the day is
+applied again, under a new batch number.  Re-applying a registered day does
+nothing.  Markers are file-system entries, so checking them runs no job.
 """
 
 from __future__ import annotations
@@ -22,43 +33,85 @@ from pyspark.sql import types as T
 from comeback.config import DEFAULT_CONFIG, RetentionConfig
 from comeback.operators.customers import MASTER_COLUMNS, finish_master, master_state
 from comeback.operators.populations import PERSON, paid_orders
-from comeback.streaming.deltas import BATCH, committed_batches, latest_per_key, read_log, write_batch
+from comeback.streaming.deltas import BATCH, latest_per_key
 
-STATE_SCHEMA = T.StructType.fromDDL(
-    "customer_unique_id string, total_orders long, revenue decimal(28,2), pairs long, "
-    "first_ts timestamp_ntz, last_ts timestamp_ntz"
+STATE_SCHEMA = T.StructType(
+    [
+        T.StructField(PERSON, T.StringType()),
+        T.StructField("total_orders", T.LongType()),
+        T.StructField("revenue", T.DecimalType(28, 2)),
+        T.StructField("pairs", T.LongType()),
+        T.StructField("first_ts", T.TimestampNTZType()),
+        T.StructField("last_ts", T.TimestampNTZType()),
+    ]
 )
-DAYS_SCHEMA = T.StructType.fromDDL("day date")
 
 
 class DailyMasterMerge:
     """A customer master stored under ``root`` and kept current one purchase day at a time."""
 
-    def __init__(self, spark: SparkSession, root: str, cfg: RetentionConfig = DEFAULT_CONFIG):
-        self.spark, self.cfg = spark, cfg
-        self.state_dir = os.path.join(root, "state_log")
-        self.days_dir = os.path.join(root, "applied_days")
+    def __init__(self, spark: SparkSession, root: str, cfg: RetentionConfig = DEFAULT_CONFIG, compact_every: int = 16):
+        self.spark, self.cfg, self.compact_every = spark, cfg, compact_every
+        self.root = root
+        self.log_dir = os.path.join(root, "log")
+        self.snapshot_dir = os.path.join(root, "snapshot")
+        self.days_dir = os.path.join(root, "days")
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _committed(self) -> set[int]:
-        return committed_batches(self.spark, self.days_dir)
+    # Registry of applied days: marker names ``<day>=<batch>``.
+    def _markers(self) -> dict[dt.date, int]:
+        path = self._Path(self.days_dir)
+        if not self._fs.exists(path):
+            return {}
+        out = {}
+        for status in self._fs.listStatus(path):
+            day, _, seq = status.getPath().getName().partition("=")
+            out[dt.date.fromisoformat(day)] = int(seq)
+        return out
 
     def applied_days(self) -> set[dt.date]:
-        done = self._committed()
-        rows = read_log(self.spark, self.days_dir, DAYS_SCHEMA).where(F.col(BATCH).isin(*done) if done else F.lit(False))
-        return {r["day"] for r in rows.select("day").collect()}
+        return set(self._markers())
+
+    def _complete(self, folder: str) -> set[int]:
+        path = self._Path(folder)
+        if not self._fs.exists(path):
+            return set()
+        done = set()
+        for status in self._fs.listStatus(path):
+            name = status.getPath().getName()
+            if name.startswith(f"{BATCH}=") and self._fs.exists(self._Path(status.getPath(), "_SUCCESS")):
+                done.add(int(name.split("=", 1)[1]))
+        return done
+
+    def _current(self, committed: set[int]) -> DataFrame:
+        """Every person's current totals over the committed batches."""
+        snaps = [s for s in self._complete(self.snapshot_dir) if s in committed]
+        base_seq = max(snaps, default=None)
+        full = T.StructType(list(STATE_SCHEMA.fields) + [T.StructField(BATCH, T.LongType(), True)])
+        parts = []
+        if base_seq is not None:
+            snap = self.spark.read.schema(STATE_SCHEMA).parquet(os.path.join(self.snapshot_dir, f"{BATCH}={base_seq}"))
+            parts.append(snap.withColumn(BATCH, F.lit(base_seq).cast("long")))
+        recent = sorted(s for s in committed if base_seq is None or s > base_seq)
+        if recent:
+            paths = [os.path.join(self.log_dir, f"{BATCH}={s}") for s in recent]
+            parts.append(self.spark.read.schema(full).option("basePath", self.log_dir).parquet(*paths))
+        if not parts:
+            return self.spark.createDataFrame([], STATE_SCHEMA)
+        log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return latest_per_key(log, [PERSON])
 
     def apply(self, day: dt.date, orders: DataFrame, buyers: DataFrame, payments: DataFrame) -> bool:
         """Merge one day's orders, buyer rows and payments; returns False if the day was applied before."""
-        if day in self.applied_days():
+        markers = self._markers()
+        if day in markers:
             return False
-        done = self._committed()
-        seq = max(done, default=0) + 1
+        committed = set(markers.values())
+        seq = max(self._complete(self.log_dir) | committed, default=0) + 1
         batch = master_state(paid_orders(orders, buyers, payments, self.cfg))
-        log = read_log(self.spark, self.state_dir, STATE_SCHEMA)
-        log = log.where(F.col(BATCH).isin(*done)) if done else log.where(F.lit(False))
-        old = latest_per_key(log, [PERSON]).join(
-            batch.select(PERSON), PERSON, "left_semi"
-        )
+        old = self._current(committed).join(batch.select(PERSON), PERSON, "left_semi")
         merged = (
             batch.alias("b")
             .join(old.alias("o"), PERSON, "left")
@@ -71,17 +124,21 @@ class DailyMasterMerge:
                 F.greatest(F.col("b.last_ts"), F.col("o.last_ts")).alias("last_ts"),
             )
         )
-        # The state rows are written before the day is registered: a stop in
-        # between leaves an unregistered batch that the next apply replaces.
-        write_batch(merged, self.state_dir, seq)
-        write_batch(self.spark.createDataFrame([(day,)], DAYS_SCHEMA), self.days_dir, seq)
+        merged.write.mode("overwrite").parquet(os.path.join(self.log_dir, f"{BATCH}={seq}"))
+        self._fs.create(self._Path(self.days_dir, f"{day.isoformat()}={seq}"), True).close()
+        committed.add(seq)
+        if len(committed) % self.compact_every == 0:
+            self._current(committed).write.mode("overwrite").parquet(
+                os.path.join(self.snapshot_dir, f"{BATCH}={seq}")
+            )
         return True
 
+    def state(self) -> DataFrame:
+        """The stored per-person totals."""
+        return self._current(set(self._markers().values()))
+
     def master(self) -> DataFrame:
-        done = self._committed()
-        log = read_log(self.spark, self.state_dir, STATE_SCHEMA)
-        log = log.where(F.col(BATCH).isin(*done)) if done else log.where(F.lit(False))
-        return finish_master(latest_per_key(log, [PERSON]), self.cfg.snapshot_date).select(*MASTER_COLUMNS)
+        return finish_master(self.state(), self.cfg.snapshot_date).select(*MASTER_COLUMNS)
 
 
 def day_batch(orders: DataFrame, buyers: DataFrame, payments: DataFrame, day: dt.date) -> tuple[DataFrame, DataFrame, DataFrame]:
