@@ -59,36 +59,40 @@ class DailyMasterMerge:
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._registry: dict[dt.date, int] | None = None
 
-    # Registry of applied days: marker names ``<day>=<batch>``.
+    # Registry of applied days: marker names ``<day>=<batch>``.  It is listed
+    # once per instance and then kept in step with the markers this instance
+    # writes, so a batch costs no listing that grows with the history.
     def _markers(self) -> dict[dt.date, int]:
-        path = self._Path(self.days_dir)
-        if not self._fs.exists(path):
-            return {}
-        out = {}
-        for status in self._fs.listStatus(path):
-            day, _, seq = status.getPath().getName().partition("=")
-            out[dt.date.fromisoformat(day)] = int(seq)
-        return out
+        if self._registry is None:
+            path = self._Path(self.days_dir)
+            out = {}
+            if self._fs.exists(path):
+                for status in self._fs.listStatus(path):
+                    day, _, seq = status.getPath().getName().partition("=")
+                    out[dt.date.fromisoformat(day)] = int(seq)
+            self._registry = out
+        return dict(self._registry)
 
     def applied_days(self) -> set[dt.date]:
         return set(self._markers())
 
-    def _complete(self, folder: str) -> set[int]:
-        path = self._Path(folder)
+    def _latest_snapshot(self, committed: set[int]) -> int | None:
+        """The highest committed batch whose snapshot write completed."""
+        path = self._Path(self.snapshot_dir)
         if not self._fs.exists(path):
-            return set()
-        done = set()
-        for status in self._fs.listStatus(path):
-            name = status.getPath().getName()
-            if name.startswith(f"{BATCH}=") and self._fs.exists(self._Path(status.getPath(), "_SUCCESS")):
-                done.add(int(name.split("=", 1)[1]))
-        return done
+            return None
+        names = [status.getPath().getName() for status in self._fs.listStatus(path)]
+        seqs = sorted((int(n.split("=", 1)[1]) for n in names if n.startswith(f"{BATCH}=")), reverse=True)
+        for seq in seqs:
+            if seq in committed and self._fs.exists(self._Path(self.snapshot_dir, f"{BATCH}={seq}/_SUCCESS")):
+                return seq
+        return None
 
     def _current(self, committed: set[int]) -> DataFrame:
         """Every person's current totals over the committed batches."""
-        snaps = [s for s in self._complete(self.snapshot_dir) if s in committed]
-        base_seq = max(snaps, default=None)
+        base_seq = self._latest_snapshot(committed)
         full = T.StructType(list(STATE_SCHEMA.fields) + [T.StructField(BATCH, T.LongType(), True)])
         parts = []
         if base_seq is not None:
@@ -109,7 +113,9 @@ class DailyMasterMerge:
         if day in markers:
             return False
         committed = set(markers.values())
-        seq = max(self._complete(self.log_dir) | committed, default=0) + 1
+        # Log folders of batches without a marker are never read, so the next
+        # number may reuse one left by an interrupted attempt (it is overwritten).
+        seq = max(committed, default=0) + 1
         batch = master_state(paid_orders(orders, buyers, payments, self.cfg))
         old = self._current(committed).join(batch.select(PERSON), PERSON, "left_semi")
         merged = (
@@ -126,6 +132,7 @@ class DailyMasterMerge:
         )
         merged.write.mode("overwrite").parquet(os.path.join(self.log_dir, f"{BATCH}={seq}"))
         self._fs.create(self._Path(self.days_dir, f"{day.isoformat()}={seq}"), True).close()
+        self._registry[day] = seq
         committed.add(seq)
         if len(committed) % self.compact_every == 0:
             self._current(committed).write.mode("overwrite").parquet(
