@@ -281,6 +281,11 @@ def review_repeat_rate(spark, location):
     return repeat_drivers.review_repeat_rate(i.shop_orders, i.buyers, i.order_reviews, _master(i), CFG)
 
 
+def delivery_delay_repeat_rate(spark, location):
+    i = _in(spark, location)
+    return repeat_drivers.delivery_delay_repeat_rate(i.shop_orders, i.buyers, i.order_payments, CFG)
+
+
 def review_repeat_rate_per_person(spark, location):
     i = _in(spark, location)
     return repeat_drivers.review_repeat_rate(
