@@ -113,14 +113,15 @@ def number_within_groups(
 ) -> DataFrame:
     """Add ``out`` = 1, 2, ... within each group of ``groups`` in the order ``order``.
 
-    Null group values form one group.  The largest group is measured first;
-    when it fits one task the built-in ``row_number`` window is used.
+    Null group values form one group.  The largest group and the row count
+    are measured first, in one pass; when the largest group fits one task
+    the built-in ``row_number`` window is used.
     """
     w = Window.partitionBy(*groups).orderBy(*order)
-    largest = df.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
+    sizes = df.groupBy(*groups).count().agg(F.max("count").alias("largest"), F.sum("count").alias("rows")).first()
+    largest, n_rows = sizes["largest"] or 0, sizes["rows"] or 0
     if largest <= one_task_max_group_rows:
         return df.withColumn(out, F.row_number().over(w).cast("long"))
-    n_rows = df.count()
     key = [F.col(g).asc_nulls_first() for g in groups] + list(order)
     tagged, counts = _pinned_positions(df, key, _range_partitions(df.sparkSession, n_rows, partitions))
     spark = df.sparkSession
