@@ -286,6 +286,11 @@ def delivery_delay_repeat_rate(spark, location):
     return repeat_drivers.delivery_delay_repeat_rate(i.shop_orders, i.buyers, i.order_payments, CFG)
 
 
+def payment_type_repeat_rate(spark, location):
+    i = _in(spark, location)
+    return repeat_drivers.payment_type_repeat_rate(i.shop_orders, i.buyers, i.order_payments, CFG)
+
+
 def review_repeat_rate_per_person(spark, location):
     i = _in(spark, location)
     return repeat_drivers.review_repeat_rate(

@@ -69,6 +69,7 @@ CASES = {
     "review_repeat_rate_per_person": (q.review_repeat_rate_per_person, repeat_drivers.REVIEW_REPEAT_RATE_PER_PERSON_SQL),
     "review_score_gap": (q.review_score_gap, repeat_drivers.REVIEW_SCORE_GAP_SQL),
     "delivery_delay_repeat_rate": (q.delivery_delay_repeat_rate, repeat_drivers.DELIVERY_DELAY_REPEAT_RATE_SQL),
+    "payment_type_repeat_rate": (q.payment_type_repeat_rate, repeat_drivers.PAYMENT_TYPE_REPEAT_RATE_SQL),
 }
 
 
