@@ -22,9 +22,7 @@ def customer_retention_profile(
     scored = segments.scored_master(master, cfg).select(
         PERSON, "total_orders", "total_revenue", "days_since_last_purchase", "rfm_score", "customer_segment"
     )
-    cohort_of = cohorts.active_months(orders, buyers, cfg).where(F.col("months_since_first_purchase") == 0).select(
-        PERSON, "cohort_month"
-    )
+    cohort_of = cohorts.first_months(orders, buyers, cfg)
     gaps = purchases.first_to_second_purchase(orders, buyers, cfg).select(PERSON, "days_to_second_purchase")
     return scored.join(cohort_of, PERSON, "left").join(gaps, PERSON, "left").select(
         PERSON,
