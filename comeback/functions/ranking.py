@@ -3,11 +3,8 @@
 ``NTILE`` over a whole table and ``ROW_NUMBER`` within a group both need each
 row's position in a total order.  Spark's window functions compute those in
 one task per window partition: for a global order that is one task for the
-whole table, and for a group it is one task for the largest group.  Both are
-exact and fast while the rows fit one task comfortably, so the functions here
-measure the input first and take that path below a threshold.
-
-Above it, positions come from range partitions instead:
+whole table, and for a group it is one task for the largest group.  Here
+positions come from range partitions instead, at every size:
 
 1. ``repartitionByRange`` on the full sort key, then sort inside partitions.
 2. A reliable ``checkpoint`` pins the partitions: range bounds are sampled,
@@ -83,7 +80,6 @@ def global_positions(
     out: str,
     *,
     n_rows: int,
-    one_task_max_rows: int,
     partitions: int | None = None,
 ) -> DataFrame:
     """Add ``out``: each row's 0-based position in the total order ``order``.
@@ -91,8 +87,6 @@ def global_positions(
     ``order`` must be a total order (end it with a unique key), so that the
     positions are deterministic.  ``n_rows`` is the row count of ``df``.
     """
-    if n_rows <= one_task_max_rows:
-        return df.withColumn(out, F.row_number().over(Window.orderBy(*order)) - F.lit(1))
     tagged, counts = _pinned_positions(df, order, _range_partitions(df.sparkSession, n_rows, partitions))
     offsets, running = [], 0
     for c in counts:
@@ -108,20 +102,13 @@ def number_within_groups(
     order: Sequence[Column],
     out: str,
     *,
-    one_task_max_group_rows: int,
     partitions: int | None = None,
 ) -> DataFrame:
     """Add ``out`` = 1, 2, ... within each group of ``groups`` in the order ``order``.
 
-    Null group values form one group.  The largest group and the row count
-    are measured first, in one pass; when the largest group fits one task
-    the built-in ``row_number`` window is used.
+    Null group values form one group.
     """
-    w = Window.partitionBy(*groups).orderBy(*order)
-    sizes = df.groupBy(*groups).count().agg(F.max("count").alias("largest"), F.sum("count").alias("rows")).first()
-    largest, n_rows = sizes["largest"] or 0, sizes["rows"] or 0
-    if largest <= one_task_max_group_rows:
-        return df.withColumn(out, F.row_number().over(w).cast("long"))
+    n_rows = df.count()
     key = [F.col(g).asc_nulls_first() for g in groups] + list(order)
     tagged, counts = _pinned_positions(df, key, _range_partitions(df.sparkSession, n_rows, partitions))
     spark = df.sparkSession
@@ -176,3 +163,27 @@ def number_within_groups(
         (F.col("l." + out) + F.coalesce(F.col("c.__carry"), F.lit(0))).alias(out),
     )
     return result.drop(_PID, _POS)
+
+
+def ntile_scores(df: DataFrame, key: str, metrics: dict[str, bool], buckets: int = 5, partitions: int | None = None) -> DataFrame:
+    """Add ``<metric>_score`` (1..``buckets``), the exact ``NTILE`` of each metric with ties in order of ``key``.
+
+    ``metrics`` maps a column to whether it ranks from high to low. Only (metric, ``key``) is
+    ever sorted. The first row of each bucket is looked up, and all rows are scored by comparing with these few.
+    """
+    n = df.count()
+    starts = [n // buckets * b + min(b, n % buckets) for b in range(1, buckets)]
+    for metric, high_first in metrics.items():
+        value = F.col(metric)
+        order = [value.desc_nulls_last() if high_first else value.asc_nulls_first(), F.col(key).asc()]
+        placed = global_positions(df.select(metric, key), order, _POS + "_all", n_rows=n, partitions=partitions)
+        first = placed.where(F.col(_POS + "_all").isin(starts)).collect()  # one row per bucket at most
+        at = {r[_POS + "_all"]: r for r in first}
+        score = F.lit(1)
+        for start in starts:
+            if start in at:
+                edge, who = F.lit(at[start][metric]).cast(df.schema[metric].dataType), F.lit(at[start][key])
+                beyond = (value < edge) if high_first else (value > edge)
+                score = score + (beyond | (value.eqNullSafe(edge) & (F.col(key) >= who))).cast("int")
+        df = df.withColumn(f"{metric}_score", score.cast("long"))
+    return df

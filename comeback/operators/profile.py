@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from comeback.config import RetentionConfig
 from comeback.operators import cohorts, purchases, segments
-from comeback.operators.customers import CUSTOMER_MASTER_SQL
 from comeback.operators.populations import PERSON
 
 
@@ -34,25 +32,3 @@ def customer_retention_profile(
         "cohort_month",
         "days_to_second_purchase",
     )
-
-
-def customer_retention_profile_sql(rfm_sql: str, cohort_sql_first: str, gaps_sql: str) -> str:
-    return f"""
-WITH cm AS ({CUSTOMER_MASTER_SQL}), r AS ({rfm_sql}), fp AS ({cohort_sql_first}), g AS ({gaps_sql})
-SELECT cm.customer_unique_id, cm.total_orders, cm.total_revenue, cm.days_since_last_purchase,
-       r.rfm_score, r.customer_segment, CAST(fp.cohort_month AS DATE) AS cohort_month, g.days_to_second_purchase
-FROM cm JOIN r ON cm.customer_unique_id = r.customer_unique_id
-LEFT JOIN fp ON cm.customer_unique_id = fp.customer_unique_id
-LEFT JOIN g ON cm.customer_unique_id = g.customer_unique_id
-"""
-
-
-def _profile_sql() -> str:
-    from comeback.operators.cohorts import COHORT_FIRST_MONTH_SQL
-    from comeback.operators.purchases import FIRST_TO_SECOND_PURCHASE_SQL
-    from comeback.operators.segments import RFM_SEGMENTS_SQL
-
-    return customer_retention_profile_sql(RFM_SEGMENTS_SQL, COHORT_FIRST_MONTH_SQL, FIRST_TO_SECOND_PURCHASE_SQL)
-
-
-CUSTOMER_RETENTION_PROFILE_SQL = _profile_sql()

@@ -101,7 +101,7 @@ def order_facts(i: PropensityInputs, cfg: RetentionConfig) -> DataFrame:
     reviews = (
         i.reviews.dropDuplicates(["order_id", "review_id"])
         .groupBy("order_id")
-        .agg(F.avg("review_score").alias("score"))
+        .agg(F.avg("review_score").alias("score"), F.max("review_creation_date").alias("reviewed_at"))
     )
     return (
         orders.join(people, "customer_id")
@@ -122,6 +122,8 @@ def order_facts(i: PropensityInputs, cfg: RetentionConfig) -> DataFrame:
             .cast("double")
             .alias("freight_share"),
             F.col("score").cast("double").alias("score"),
+            "reviewed_at",
+            F.col("order_delivered_customer_date").alias("delivered_at"),
             F.datediff(F.col("order_delivered_customer_date"), F.col(TS)).cast("double").alias("delivery_days"),
             (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")).cast("double").alias("late"),
         )
@@ -131,6 +133,9 @@ def order_facts(i: PropensityInputs, cfg: RetentionConfig) -> DataFrame:
 def history_features(facts: DataFrame, as_of: dt.date) -> DataFrame:
     """Features, as of the start of ``as_of``, of the people with exactly one order before it."""
     before = facts.where((F.col(TS) < ts_literal(as_of)) & F.col(TS).isNotNull())
+    # A delivery or review from that day on is not known yet.
+    for date, columns in (("reviewed_at", ["score"]), ("delivered_at", ["delivery_days", "late"])):
+        before = before.withColumns({c: F.when(F.col(date) < ts_literal(as_of), F.col(c)) for c in columns})
     per_person = before.groupBy(PERSON).agg(
         F.count(F.lit(1)).alias("n_orders"),
         F.max(TS).alias("last_ts"),
@@ -224,9 +229,8 @@ def repeat_purchase_propensity(i: PropensityInputs, cfg: RetentionConfig, horizo
     ranked = global_positions(
         scored,
         [F.col("propensity").desc(), F.col(PERSON).asc()],
-        "__pos",
+        "__place",
         n_rows=n,
-        one_task_max_rows=cfg.rank_in_one_task_max_rows,
         partitions=cfg.rank_partitions,
     )
     return ranked.select(
@@ -236,5 +240,5 @@ def repeat_purchase_propensity(i: PropensityInputs, cfg: RetentionConfig, horizo
         F.col("order_value").cast("decimal(18,2)").alias("order_value"),
         F.when(F.col("has_review") > 0, F.col("review_score")).alias("review_score"),
         F.col("propensity"),
-        (F.col("__pos") + 1).cast("long").alias("propensity_rank"),
+        (F.col("__place") + 1).cast("long").alias("propensity_rank"),
     )

@@ -11,10 +11,10 @@ from pyspark.sql import types as T
 
 from comeback.config import DEFAULT_CONFIG, RetentionConfig
 from comeback.operators import cohorts, customers, profiling, purchases, reports, repeat_drivers, segments
-from comeback.sources.results import csv_columns, export_csv, read_csv, result_path
+from comeback.sources.results import export_csv, read_csv, result_path
 from comeback.sources.schemas import ROW_COUNT_LABELS, SCHEMAS
 from comeback.sources.store import replace_table, stored
-from comeback.sources.tables import Inputs, SchemaError, conform, load_inputs, table_path
+from comeback.sources.tables import Inputs, SchemaError, conform, table_path
 
 _L, _D, _S, _DATE = T.LongType(), T.DoubleType(), T.StringType(), T.DateType()
 
@@ -54,11 +54,11 @@ RESULT_SCHEMAS: dict[str, T.StructType] = {
 
 def build_customer_master_table(inputs: Inputs, cfg: RetentionConfig = DEFAULT_CONFIG, database: str | None = None) -> DataFrame:
     m = customers.customer_master(inputs.shop_orders, inputs.buyers, inputs.order_payments, cfg)
-    return replace_table(m, "customer_master", database=database, by_person=True)
+    return replace_table(m, "customer_master", database=database)
 
 
 def build_rfm_segments_table(master: DataFrame, cfg: RetentionConfig = DEFAULT_CONFIG, database: str | None = None) -> DataFrame:
-    return replace_table(segments.rfm_segments(master, cfg), "rfm_segments", database=database, by_person=True)
+    return replace_table(segments.rfm_segments(master, cfg), "rfm_segments", database=database)
 
 
 def build_cohort_retention_table(inputs: Inputs, cfg: RetentionConfig = DEFAULT_CONFIG, database: str | None = None) -> DataFrame:

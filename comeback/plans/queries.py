@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from comeback.config import DEFAULT_CONFIG as CFG
 from comeback.operators import cohorts, customers, profile, profiling, purchases, reports, repeat_drivers, segments

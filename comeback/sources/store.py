@@ -2,31 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from comeback.operators.populations import PERSON
+import uuid
 
-# Tables keyed by person are bucketed on it with the same count, so joins
-# between them read matching buckets and need no shuffle.
-PERSON_BUCKETS = 64
+from pyspark.sql import DataFrame, SparkSession
 
 
 def qualified(name: str, database: str | None) -> str:
     return f"{database}.{name}" if database else name
 
 
-def replace_table(df: DataFrame, name: str, *, database: str | None = None, by_person: bool = False) -> DataFrame:
+def replace_table(df: DataFrame, name: str, *, database: str | None = None) -> DataFrame:
     """Create or replace a stored table from ``df`` and return a scan of it.
 
-    Rerunning replaces the whole table, so a run stopped half way and
-    started again ends with the same contents and no appended duplicates.
+    Each run writes a folder of its own beside earlier ones and then points the catalog at it. What an
+    earlier session or a stopped run has left in the warehouse therefore never stands in the way, readers of the
+    earlier files can finish, and a rerun ends with the same table. Old folders are for the warehouse's owner to delete.
     """
-    target = qualified(name, database)
-    writer = df.write.mode("overwrite").format("parquet")
-    if by_person:
-        writer = writer.bucketBy(PERSON_BUCKETS, PERSON).sortBy(PERSON)
-    writer.saveAsTable(target)
-    return df.sparkSession.table(target)
+    spark, target = df.sparkSession, qualified(name, database)
+    home = spark.sql(f"DESCRIBE DATABASE {database or spark.catalog.currentDatabase()}").where("info_name = 'Location'").first()[1]
+    folder = f"{home}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    spark.sql(f"DROP TABLE IF EXISTS {target}")
+    spark.catalog.createTable(target, path=folder, source="parquet", schema=df.schema)
+    return spark.table(target)
 
 
 def stored(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:

@@ -9,7 +9,6 @@ the last committed batch.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 from collections.abc import Iterator
 

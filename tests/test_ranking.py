@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from comeback.functions.ranking import global_positions, ntile_of, number_within_groups
+from comeback.functions.ranking import global_positions, ntile_of, ntile_scores, number_within_groups
 
 
 def _tied(spark, n=3001):
@@ -34,7 +34,7 @@ def test_range_positions_equal_row_number(spark, partitions):
     df = _tied(spark)
     order = [F.col("metric").asc(), F.col("person").asc()]
     want = df.withColumn("pos", F.row_number().over(Window.orderBy(*order)) - 1)
-    got = global_positions(df, order, "pos", n_rows=df.count(), one_task_max_rows=0, partitions=partitions)
+    got = global_positions(df, order, "pos", n_rows=df.count(), partitions=partitions)
     assert sorted(got.collect()) == sorted(want.collect())
 
 
@@ -44,5 +44,15 @@ def test_range_numbering_within_groups_with_a_hot_group(spark, partitions):
     df = df.unionByName(spark.createDataFrame([("x", None), ("y", None)], "person string, g string"))
     order = [F.col("person").asc()]
     want = df.withColumn("k", F.row_number().over(Window.partitionBy("g").orderBy(*order)).cast("long"))
-    got = number_within_groups(df, ["g"], order, "k", one_task_max_group_rows=0, partitions=partitions)
+    got = number_within_groups(df, ["g"], order, "k", partitions=partitions)
     assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
+
+
+@pytest.mark.parametrize("n", [1, 4, 7, 3001])
+def test_scores_equal_ntile_windows(spark, n):
+    df = _tied(spark, n)
+    for high_first in (True, False):
+        order = F.col("metric").desc() if high_first else F.col("metric").asc()
+        want = df.withColumn("metric_score", F.ntile(5).over(Window.orderBy(order, "person")).cast("long"))
+        got = ntile_scores(df, "person", {"metric": high_first}, partitions=3)
+        assert sorted(got.collect()) == sorted(want.collect())
