@@ -44,18 +44,20 @@ def _places(span: int, walk: int) -> np.ndarray:
 
 def _walk_keys(words: np.ndarray, start: np.ndarray, spans: list[int]) -> Iterator[tuple[int, np.ndarray]]:
     """For each walk and class of items, the keys of the windows that begin at ``start``."""
-    words = np.append(words, np.zeros(1, np.uint64))
+    most = max((int(1.5 * (span - STRIDE)) for span in spans), default=0)
+    words = np.append(words, np.zeros(most + 1, np.uint64))  # a walk may leave the last text
     for walk in range(WALKS):
-        moves = mix(words + _U(walk * 7919 + 1))
+        moves = mix(words + _U(walk * 7919 + 1)).view(np.uint8).reshape(-1, 8)
         places = {span: _places(span, walk) for span in spans}
         keys = {span: np.full(len(start), walk * 131 + span, np.uint64) for span in spans}
-        at = start.copy()
+        at = start.astype(np.int64)
         for step in range(max(p[-1] for p in places.values()) + 1):
+            if step % 8 == 0:  # a bit a step, by the byte
+                bits = np.ascontiguousarray(moves[:, step // 8 % 8])
             for span in spans:
                 if step in places[span]:
                     keys[span] = mix(keys[span] + words[at])
-            at += ((moves[at] >> _U(step % 64)) & _U(1)).astype(at.dtype)
-            np.minimum(at, len(words) - 1, out=at)
+            at += (bits.take(at) >> np.uint8(step % 8)) & np.uint8(1)
         for span in spans:
             yield span, keys[span]
 
