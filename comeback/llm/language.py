@@ -76,7 +76,9 @@ def fit(texts: list[str], languages: list[str], landmarks: int = 256, ridge: flo
     names = sorted(set(languages))
     if not names:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0, np.float32))
-    x = np.concatenate([normalised(presence(texts[i : i + 256])[0]) for i in range(0, len(texts), 256)])
+    x = np.empty((len(texts), BUCKETS), np.float32)
+    for i in range(0, len(texts), 64):
+        x[i : i + 64] = normalised(presence(texts[i : i + 64])[0])
     marks = x[:: max(1, -(-len(x) // landmarks))]
     size, basis = np.linalg.eigh((marks @ marks.T).astype(float))
     use = size > 1e-6 * size.max()
