@@ -46,17 +46,23 @@ def signs(texts: pa.Array, words: np.ndarray) -> np.ndarray:
 def fit(texts: list[str], good: np.ndarray) -> QualityModel:
     """Word odds from one half of the labelled texts, their weights from the other half, then both halves for the odds."""
     column = pa.array(texts, pa.string())
-    flat, at = word_hashes(column, fold_case=True)
-    bucket = (flat >> np.uint64(48)).astype(np.int64)
+    parts = [column.slice(i, 64) for i in range(0, len(column), 64)]  # few texts' hashes are held at a time
+    own = []
+    for part in parts:
+        flat, at = word_hashes(part, fold_case=True)
+        own += [np.unique((flat[a:b] >> np.uint64(48)).astype(np.uint16)) for a, b in zip(at[:-1], at[1:])]
+
+    def all_signs(words: np.ndarray) -> np.ndarray:
+        return np.concatenate([signs(part, words) for part in parts])
 
     def odds(use: np.ndarray) -> np.ndarray:
         count = np.ones((2, BUCKETS))
         for i in np.flatnonzero(use):
-            count[int(good[i]), np.unique(bucket[at[i] : at[i + 1]])] += 1
+            count[int(good[i]), own[i]] += 1
         return np.log(count[1] / (good[use].sum() + 2)) - np.log(count[0] / ((~good[use]).sum() + 2))
 
     half = np.arange(len(texts)) % 2 == 0
-    x = np.where(half[:, None], signs(column, odds(~half)), signs(column, odds(half)))
+    x = np.where(half[:, None], all_signs(odds(~half)), all_signs(odds(half)))
     mean, scale = x.mean(0), x.std(0) + 1e-9
     z = np.column_stack(((x - mean) / scale, np.ones(len(x))))
     w = np.zeros(z.shape[1])
