@@ -30,30 +30,25 @@ class QualityModel:
     scale: np.ndarray
 
 
-def signs(texts: pa.Array, words: np.ndarray) -> np.ndarray:
-    """Per text: mean, lowest tenth and least of its distinct words' log odds, repetition, length, and share of words without a letter."""
+def distinct_words(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
+    """Per text the buckets of its distinct words, and how many words it has."""
     flat, at = word_hashes(texts, fold_case=True)
-    bucket = (flat >> np.uint64(48)).astype(np.int64)
-    rows = np.zeros((len(texts), 5))
-    for i, (a, b) in enumerate(zip(at[:-1], at[1:])):
-        if b > a:
-            own = np.unique(bucket[a:b])
-            odds = np.sort(words[own])
-            rows[i] = odds.mean(), odds[: max(1, len(odds) // 10)].mean(), odds[:3].mean(), len(own) / (b - a), np.log(b - a)
+    bucket = (flat >> np.uint64(48)).astype(np.uint16)
+    return [np.unique(bucket[a:b]) for a, b in zip(at[:-1], at[1:])], np.diff(at)
+
+
+def signs(own: list[np.ndarray], length: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Per text: mean, lowest tenth and least of its distinct words' log odds, repetition and length; zeros without words."""
+    rows = np.zeros((len(own), 5))
+    for i, (buckets, n) in enumerate(zip(own, length)):
+        if n:
+            odds = np.sort(words[buckets])
+            rows[i] = odds.mean(), odds[: max(1, len(odds) // 10)].mean(), odds[:3].mean(), len(buckets) / n, np.log(n)
     return rows
 
 
-def fit(texts: list[str], good: np.ndarray) -> QualityModel:
+def fit(own: list[np.ndarray], length: np.ndarray, good: np.ndarray) -> QualityModel:
     """Word odds from one half of the labelled texts, their weights from the other half, then both halves for the odds."""
-    column = pa.array(texts, pa.string())
-    parts = [column.slice(i, 64) for i in range(0, len(column), 64)]  # few texts' hashes are held at a time
-    own = []
-    for part in parts:
-        flat, at = word_hashes(part, fold_case=True)
-        own += [np.unique((flat[a:b] >> np.uint64(48)).astype(np.uint16)) for a, b in zip(at[:-1], at[1:])]
-
-    def all_signs(words: np.ndarray) -> np.ndarray:
-        return np.concatenate([signs(part, words) for part in parts])
 
     def odds(use: np.ndarray) -> np.ndarray:
         count = np.ones((2, BUCKETS))
@@ -61,24 +56,37 @@ def fit(texts: list[str], good: np.ndarray) -> QualityModel:
             count[int(good[i]), own[i]] += 1
         return np.log(count[1] / (good[use].sum() + 2)) - np.log(count[0] / ((~good[use]).sum() + 2))
 
-    half = np.arange(len(texts)) % 2 == 0
-    x = np.where(half[:, None], all_signs(odds(~half)), all_signs(odds(half)))
+    half = np.arange(len(own)) % 2 == 0
+    x = np.where(half[:, None], signs(own, length, odds(~half)), signs(own, length, odds(half)))
     mean, scale = x.mean(0), x.std(0) + 1e-9
     z = np.column_stack(((x - mean) / scale, np.ones(len(x))))
     w = np.zeros(z.shape[1])
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(z @ w, -30, 30)))
         w += np.linalg.solve((z.T * (p * (1 - p))) @ z + 0.1 * np.eye(len(w)), z.T @ (good - p) - 0.1 * w)
-    return QualityModel(odds(np.ones(len(texts), bool)), w, mean, scale)
+    return QualityModel(odds(np.ones(len(own), bool)), w, mean, scale)
 
 
 def train(documents: DataFrame, labels: DataFrame, most: int = 6000) -> QualityModel | None:
-    """Fit on at most ``most`` documents with labels; good ones have quality 1 and aren't toxic. None without labels of both kinds."""
+    """Fit on at most ``most`` documents with labels; good ones have quality 1 and aren't toxic. None without labels of both kinds.
+
+    Tasks reduce the texts to their distinct words' buckets, at most 128 KB each; no text comes to the driver.
+    """
     known = labels.where("quality is not null").select("doc_id", ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("good"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    rows = documents.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").toPandas()
+
+    def reduced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            own, length = distinct_words(part.column("text"))
+            columns = [part.column("doc_id"), part.column("good"), pa.array(length, pa.int64()), pa.array([o.tobytes() for o in own], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "good", "length", "own"])
+
+    texts = documents.where("text is not null").select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id")
+    rows = texts.select("doc_id", "good", "text").mapInArrow(reduced, "doc_id long, good boolean, length long, own binary").toPandas()
     rows = rows.sort_values("doc_id", kind="stable").drop_duplicates("doc_id")
-    return fit(rows["text"].tolist(), rows["good"].to_numpy(bool)) if rows["good"].nunique() == 2 else None
+    if rows["good"].nunique() < 2:
+        return None
+    return fit([np.frombuffer(o, np.uint16) for o in rows["own"]], rows["length"].to_numpy(), rows["good"].to_numpy(bool))
 
 
 def score(documents: DataFrame, model: QualityModel | None) -> DataFrame:
@@ -90,7 +98,7 @@ def score(documents: DataFrame, model: QualityModel | None) -> DataFrame:
             if model is None:
                 p = np.full(part.num_rows, 0.5)
             else:
-                x = signs(part.column("text"), model.words)
+                x = signs(*distinct_words(part.column("text")), model.words)
                 z = (x - model.mean) / model.scale @ model.weights[:-1] + model.weights[-1]
                 p = np.where(x.any(1), 1 / (1 + np.exp(-np.clip(z, -30, 30))), 0.0)
             yield pa.RecordBatch.from_arrays([*(part.column(f.name) for f in fields), pa.array(p)], names=[*(f.name for f in fields), "evidence"])
