@@ -31,21 +31,6 @@ def has_batches(spark: SparkSession, root: str) -> bool:
     return any(s.getPath().getName().startswith(f"{BATCH}=") for s in fs.listStatus(path))
 
 
-def committed_batches(spark: SparkSession, root: str) -> set[int]:
-    """Batch folders whose write completed (they hold Spark's success marker)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return set()
-    done = set()
-    for s in fs.listStatus(path):
-        name = s.getPath().getName()
-        if name.startswith(f"{BATCH}=") and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")):
-            done.add(int(name.split("=", 1)[1]))
-    return done
-
-
 def read_log(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """All batch folders under ``root`` (empty, with ``schema``, when there are none)."""
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType(), True)])

@@ -5,20 +5,22 @@ pairs, first and last purchase time).  An order and all its copies share a
 purchase day, and its payment and buyer rows arrive with it, so a day's
 totals add onto the stored ones exactly.
 
+All days that wait are merged by one job, however many they are: it writes,
+for each person and day with a purchase, the person's totals as of that day.
+
 Layout under ``root``:
 
-* ``log/batch_id=N``: the merged rows of the people batch N touched (an
-  upsert: each row replaces that person's earlier row);
-* ``snapshot/batch_id=N``: every person's current row as of batch N, written
-  every ``compact_every`` batches so that a merge reads one snapshot and at
-  most ``compact_every`` log folders, never the whole history;
-* ``days/<day>=<N>``: an empty marker, written after batch N's rows, that
-  registers the day as applied.
-
-A batch whose marker is missing is not part of the master, so a stop between
-writing the rows and the marker leaves nothing half applied: the day is
-applied again, under a new batch number.  Re-applying a registered day does
-nothing.  Markers are file-system entries, so checking them runs no job.
+* ``runs/run=N``: the rows of run N (an upsert: a person's row replaces the
+  rows of earlier days and runs);
+* ``snapshot/run=N``: every person's current row as of run N, written every
+  ``compact_every`` runs so that a merge reads one snapshot and at most
+  ``compact_every`` runs, never the whole history;
+* ``days/<day>=<N>``: an empty marker that registers the day as applied by
+  run N.  Markers are written in the order of days, after the run's rows.
+
+A row whose day has no marker is not part of the master, so a stop between
+two days leaves nothing half applied: the next run starts with the first day
+without a marker.  Re-applying a registered day does nothing.
 """
 
 from __future__ import annotations
@@ -26,18 +28,18 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from comeback.config import DEFAULT_CONFIG, RetentionConfig
 from comeback.operators.customers import MASTER_COLUMNS, finish_master, master_state
-from comeback.operators.populations import PERSON, paid_orders
-from comeback.streaming.deltas import BATCH, latest_per_key
+from comeback.operators.populations import PERSON, TS, date_literal, paid_orders
 
 STATE_SCHEMA = T.StructType(
     [
         T.StructField(PERSON, T.StringType()),
+        T.StructField("day", T.DateType()),
         T.StructField("total_orders", T.LongType()),
         T.StructField("revenue", T.DecimalType(28, 2)),
         T.StructField("pairs", T.LongType()),
@@ -45,112 +47,90 @@ STATE_SCHEMA = T.StructType(
         T.StructField("last_ts", T.TimestampNTZType()),
     ]
 )
+TOTALS = [name for name in STATE_SCHEMA.names if name not in (PERSON, "day")]
 
 
 class DailyMasterMerge:
-    """A customer master stored under ``root`` and kept current one purchase day at a time."""
+    """A customer master stored under ``root`` and kept current by purchase days."""
 
     def __init__(self, spark: SparkSession, root: str, cfg: RetentionConfig = DEFAULT_CONFIG, compact_every: int = 16):
-        self.spark, self.cfg, self.compact_every = spark, cfg, compact_every
-        self.root = root
-        self.log_dir = os.path.join(root, "log")
-        self.snapshot_dir = os.path.join(root, "snapshot")
-        self.days_dir = os.path.join(root, "days")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
+        self.spark, self.root, self.cfg, self.compact_every = spark, root, cfg, compact_every
+        self._Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self._registry: dict[dt.date, int] | None = None
-
-    # Registry of applied days: marker names ``<day>=<batch>``.  It is listed
-    # once per instance and then kept in step with the markers this instance
-    # writes, so a batch costs no listing that grows with the history.
-    def _markers(self) -> dict[dt.date, int]:
-        if self._registry is None:
-            path = self._Path(self.days_dir)
-            out = {}
-            if self._fs.exists(path):
-                for status in self._fs.listStatus(path):
-                    day, _, seq = status.getPath().getName().partition("=")
-                    out[dt.date.fromisoformat(day)] = int(seq)
-            self._registry = out
-        return dict(self._registry)
-
-    def applied_days(self) -> set[dt.date]:
-        return set(self._markers())
-
-    def _latest_snapshot(self, committed: set[int]) -> int | None:
-        """The highest committed batch whose snapshot write completed."""
-        path = self._Path(self.snapshot_dir)
-        if not self._fs.exists(path):
-            return None
-        names = [status.getPath().getName() for status in self._fs.listStatus(path)]
-        seqs = sorted((int(n.split("=", 1)[1]) for n in names if n.startswith(f"{BATCH}=")), reverse=True)
-        for seq in seqs:
-            if seq in committed and self._fs.exists(self._Path(self.snapshot_dir, f"{BATCH}={seq}/_SUCCESS")):
-                return seq
-        return None
-
-    def _current(self, committed: set[int]) -> DataFrame:
-        """Every person's current totals over the committed batches."""
-        base_seq = self._latest_snapshot(committed)
-        full = T.StructType(list(STATE_SCHEMA.fields) + [T.StructField(BATCH, T.LongType(), True)])
-        parts = []
-        if base_seq is not None:
-            snap = self.spark.read.schema(STATE_SCHEMA).parquet(os.path.join(self.snapshot_dir, f"{BATCH}={base_seq}"))
-            parts.append(snap.withColumn(BATCH, F.lit(base_seq).cast("long")))
-        recent = sorted(s for s in committed if base_seq is None or s > base_seq)
-        if recent:
-            paths = [os.path.join(self.log_dir, f"{BATCH}={s}") for s in recent]
-            parts.append(self.spark.read.schema(full).option("basePath", self.log_dir).parquet(*paths))
-        if not parts:
-            return self.spark.createDataFrame([], STATE_SCHEMA)
-        log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        return latest_per_key(log, [PERSON])
-
-    def apply(self, day: dt.date, orders: DataFrame, buyers: DataFrame, payments: DataFrame) -> bool:
-        """Merge one day's orders, buyer rows and payments; returns False if the day was applied before."""
-        markers = self._markers()
-        if day in markers:
-            return False
-        committed = set(markers.values())
-        # Log folders of batches without a marker are never read, so the next
-        # number may reuse one left by an interrupted attempt (it is overwritten).
-        seq = max(committed, default=0) + 1
-        batch = master_state(paid_orders(orders, buyers, payments, self.cfg))
-        old = self._current(committed).join(batch.select(PERSON), PERSON, "left_semi")
-        merged = (
-            batch.alias("b")
-            .join(old.alias("o"), PERSON, "left")
-            .select(
-                PERSON,
-                (F.col("b.total_orders") + F.coalesce(F.col("o.total_orders"), F.lit(0))).cast("long").alias("total_orders"),
-                (F.col("b.revenue") + F.coalesce(F.col("o.revenue"), F.lit(0))).cast("decimal(28,2)").alias("revenue"),
-                (F.col("b.pairs") + F.coalesce(F.col("o.pairs"), F.lit(0))).cast("long").alias("pairs"),
-                F.least(F.col("b.first_ts"), F.col("o.first_ts")).alias("first_ts"),
-                F.greatest(F.col("b.last_ts"), F.col("o.last_ts")).alias("last_ts"),
-            )
-        )
-        merged.write.mode("overwrite").parquet(os.path.join(self.log_dir, f"{BATCH}={seq}"))
-        self._fs.create(self._Path(self.days_dir, f"{day.isoformat()}={seq}"), True).close()
-        self._registry[day] = seq
-        committed.add(seq)
-        if len(committed) % self.compact_every == 0:
-            self._current(committed).write.mode("overwrite").parquet(
-                os.path.join(self.snapshot_dir, f"{BATCH}={seq}")
-            )
-        return True
-
-    def state(self) -> DataFrame:
-        """The stored per-person totals."""
-        return self._current(set(self._markers().values()))
-
-    def master(self) -> DataFrame:
-        return finish_master(self.state(), self.cfg.snapshot_date).select(*MASTER_COLUMNS)
-
-
-def day_batch(orders: DataFrame, buyers: DataFrame, payments: DataFrame, day: dt.date) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The orders purchased on ``day`` with their buyer rows and payment rows."""
-    o = orders.where(F.to_date("order_purchase_timestamp") == F.lit(day.isoformat()).cast("date"))
-    b = buyers.join(o.select("customer_id").distinct(), "customer_id", "left_semi")
-    p = payments.join(o.select("order_id").distinct(), "order_id", "left_semi")
-    return o, b, p
+
+    def _names(self, folder: str) -> list[str]:
+        path = self._Path(os.path.join(self.root, folder))
+        return [s.getPath().getName() for s in self._fs.listStatus(path)] if self._fs.exists(path) else []
+
+    def _folder(self, kind: str, run: int) -> str:
+        return os.path.join(self.root, kind, f"run={run}")
+
+    def applied_days(self) -> dict[dt.date, int]:
+        """Each applied day with the run that applied it."""
+        return {dt.date.fromisoformat(day): int(run) for day, run in (name.split("=") for name in self._names("days"))}
+
+    def _snapshot(self, newest: int) -> int:
+        """The latest complete snapshot up to run ``newest``; 0 if there is none."""
+        runs = sorted((int(name.split("=")[1]) for name in self._names("snapshot")), reverse=True)
+        whole = (r for r in runs if r <= newest and self._fs.exists(self._Path(self._folder("snapshot", r), "_SUCCESS")))
+        return next(whole, 0)
+
+    def _current(self, applied: dict[dt.date, int], newest_snapshot: int) -> DataFrame:
+        """Every person's totals after the days ``applied``."""
+        base = self._snapshot(newest_snapshot)
+        found = self.spark.createDataFrame([], STATE_SCHEMA).withColumn("run", F.lit(0))
+        if base:
+            found = self.spark.read.schema(STATE_SCHEMA).parquet(self._folder("snapshot", base)).withColumn("run", F.lit(base))
+        for run in sorted({r for r in applied.values() if r > base}):
+            last = max(day for day, r in applied.items() if r == run)
+            rows = self.spark.read.schema(STATE_SCHEMA).parquet(self._folder("runs", run))
+            found = found.unionByName(rows.where(F.col("day") <= date_literal(last)).withColumn("run", F.lit(run)))
+        latest = found.groupBy(PERSON).agg(F.max(F.struct("run", "day", *TOTALS)).alias("latest"))
+        return latest.select(PERSON, "latest.day", *(f"latest.{name}" for name in TOTALS))
+
+    def apply(self, orders: DataFrame, buyers: DataFrame, payments: DataFrame) -> list[dt.date]:
+        """Merge the orders of all purchase days not applied before; returns those days.
+
+        ``buyers`` and ``payments`` must hold the rows of these orders and may
+        hold others.  Orders without a purchase time belong to no day.
+        """
+        applied = self.applied_days()
+        day = F.to_date(TS)
+        waiting = orders.where(F.col(TS).isNotNull() & ~day.isin(list(applied)))
+        days = sorted(r["day"] for r in waiting.select(day.alias("day")).distinct().collect())
+        if not days:
+            return []
+        # A run without markers is never read, so its number is free again.
+        run = max(applied.values(), default=0) + 1
+        per_order = paid_orders(waiting, buyers, payments, self.cfg)
+        rows = master_state(per_order.withColumn("day", F.to_date("first_ts")), "day")
+        if applied:
+            before = self._current(applied, run).join(rows.select(PERSON).distinct(), PERSON, "left_semi")
+            rows = rows.unionByName(before.withColumn("day", F.lit(None).cast("date")))
+        # One row per person and day: a person has at most as many rows as there are days.
+        so_far = Window.partitionBy(PERSON).orderBy(F.col("day").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+        merged = rows.select(
+            PERSON,
+            "day",
+            *(F.sum(c).over(so_far).cast(STATE_SCHEMA[c].dataType).alias(c) for c in ("total_orders", "revenue", "pairs")),
+            F.min("first_ts").over(so_far).alias("first_ts"),
+            F.max("last_ts").over(so_far).alias("last_ts"),
+        ).where(F.col("day").isNotNull())
+        merged.write.mode("overwrite").parquet(self._folder("runs", run))
+        for d in days:
+            self._mark(d, run)
+        if run - self._snapshot(run) >= self.compact_every:
+            self._current(self.applied_days(), run).write.mode("overwrite").parquet(self._folder("snapshot", run))
+        return days
+
+    def _mark(self, day: dt.date, run: int) -> None:
+        self._fs.create(self._Path(os.path.join(self.root, "days", f"{day.isoformat()}={run}")), True).close()
+
+    def master(self, after: dt.date | None = None) -> DataFrame:
+        """The stored master as it is, or as it was once the day ``after`` had been applied."""
+        applied = self.applied_days()
+        newest = max(applied.values(), default=0)
+        if after is not None:
+            newest = applied[after] - 1
+            applied = {d: r for d, r in applied.items() if (r, d) <= (applied[after], after)}
+        return finish_master(self._current(applied, newest), self.cfg.snapshot_date).select(*MASTER_COLUMNS)
