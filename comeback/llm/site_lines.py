@@ -48,16 +48,20 @@ def remove_widespread_lines(documents: DataFrame, sites: int = 10, most: float =
     common = stored(widespread_lines(documents, sites))
     held = documents.select("doc_id", F.explode(F.array_distinct(_line_keys(F.col("text")))).alias("line"))
     held = stored(rows_with_keys(held, common, "line").groupBy("doc_id").agg(F.collect_set("line").alias("__lines")))
+    # Texts meet their lines by one shuffle at every size: both sides grow with the corpus.
+    joined = documents.join(held.hint("merge"), "doc_id", "left")
     kept = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("__lines", F.xxhash64(F.trim(F.translate(x, "\r\t", "  ")))))
-    touched = rows_with_keys(documents, held, "doc_id").join(held, "doc_id").withColumn("__kept", kept)
+    joined = joined.withColumn("__kept", F.when(F.col("__lines").isNotNull(), kept))
     shorter = F.array_join("__kept", "\n")
-    use = F.length(shorter) >= F.length("text") * (1 - most)
-    touched = touched.withColumn("n_lines_removed", F.when(use, F.size(F.split("text", "\n")) - F.size("__kept")).otherwise(0))
-    touched = touched.withColumn("text", F.when(use, shorter).otherwise(F.col("text")))
+    joined = joined.withColumn("__use", F.coalesce(F.length(shorter) >= F.length("text") * (1 - most), F.lit(False)))
+    changed = {
+        "n_lines_removed": F.when(F.col("__use"), F.size(F.split("text", "\n")) - F.size("__kept")).otherwise(0),
+        "text": F.when(F.col("__use"), shorter).otherwise(F.col("text")),
+    }
     if "n_chars" in documents.columns:
-        touched = touched.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    others = documents.join(held.select("doc_id"), "doc_id", "left_anti").withColumn("n_lines_removed", F.lit(0))
-    return touched.select(others.columns).unionByName(others)
+        length = F.length(shorter).cast(documents.schema["n_chars"].dataType)
+        changed["n_chars"] = F.when(F.col("__use"), length).otherwise(F.col("n_chars"))
+    return joined.withColumns(changed).select(*documents.columns, "n_lines_removed")
 
 
 def texts_without_shared_lines(spark: SparkSession, location: str) -> DataFrame:

@@ -98,6 +98,14 @@ def test_lines_of_many_sites_go_and_copies_stay(spark):
     assert [got[i].text for i in (12, 13, 14)] == ["Subscribe now", None, ""] and got[0]["count"] == "x"
 
 
+def test_length_column_follows_texts_that_lost_lines(spark):
+    texts = [f"{' '.join(made_up(i, 30))}\nSubscribe now" for i in range(60, 72)] + ["no shared line", None]
+    rows = documents(spark, texts).selectExpr("*", "length(text) n_chars").unionByName(documents(spark, ["without id", None]).selectExpr("cast(null as long) doc_id", "text", "lang", "source", "count", "length(text) n_chars"))
+    got = site_lines.remove_widespread_lines(rows).collect()
+    assert len(got) == 16 and sum(r.n_lines_removed for r in got) == 12
+    assert all(r.n_chars == (None if r.text is None else len(r.text)) for r in got)
+
+
 def test_archives_round_trip_and_mark_repeats(spark, tmp_path):
     rows = [(1, "http://a", "<p>ü</p>"), (2, None, "<p>ü</p>"), (3, "http://b", None), (4, "http://c", ""), (5, "http://d", "x\r\n\r\ny" * 999)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
