@@ -29,7 +29,8 @@ def with_originals(pages: DataFrame) -> DataFrame:
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn("payload_digest", F.sha1("html"))
     largest = pages.groupBy("payload_digest").agg(F.max("page_id").alias("original"))
     other = F.when(F.col("original") != F.col("page_id"), F.col("original"))
-    return pages.join(largest, "payload_digest").withColumn("refers_to", other).drop("original")
+    # Both sides grow with the pages, so they meet by shuffle at every size.
+    return pages.join(largest.hint("merge"), "payload_digest").withColumn("refers_to", other).drop("original")
 
 
 def _record(page_id: int, url: str | None, html: str, digest: str, refers_to: int | None) -> bytes:
