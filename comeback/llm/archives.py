@@ -163,9 +163,11 @@ def read_archives(paths: DataFrame) -> DataFrame:
 
     Returns page_id, url, record_type, payload_bytes and payload_digest of the full payload, refers_to, and ``payload``, which is empty for a revisit.
     """
-    ranges = paths.select("path").repartition("path").mapInArrow(_ranges, "path string, at long, lengths array<long>")
+    # Rows that name ranges are tiny, so adaptive execution would put them all in one task; a stated number of tasks stays.
+    tasks = max(paths.count(), paths.sparkSession.sparkContext.defaultParallelism)
+    ranges = paths.select("path").repartition(tasks, "path").mapInArrow(_ranges, "path string, at long, lengths array<long>")
     schema = "page_id long, url string, record_type string, payload_bytes long, payload_digest string, refers_to long, payload binary"
-    return ranges.repartition("path", "at").mapInArrow(_read, schema)
+    return ranges.repartition(tasks, "path", "at").mapInArrow(_read, schema)
 
 
 def archived_pages(spark: SparkSession, location: str) -> DataFrame:
