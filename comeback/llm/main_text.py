@@ -31,6 +31,8 @@ INLINE = {
     "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var",
 }
 RAW = {"script", "style", "textarea", "title"}
+#: Elements that set parts of a page apart.
+REGIONS = {"nav", "header", "footer", "aside", "form", "article", "main", "section", "dialog", "menu"}
 #: An element that begins here ends an open one of these.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
@@ -59,7 +61,7 @@ def parse(html: str) -> list[Element]:
             place += 1
             piece = unescape(piece)
             blocks[path[-1]].texts.append((place, piece))
-            blocks[path[-1]].linked += len(piece) * (inline > 0)
+            blocks[path[-1]].linked += len(piece.strip()) * (inline > 0)
 
     for token in _TOKEN.finditer(html):
         close, tag = token[1], (token[2] or "").lower()
@@ -73,6 +75,8 @@ def parse(html: str) -> list[Element]:
             inline = 0 if close else 1
         if tag in VOID:
             text(" ")
+        elif tag == "html":  # the first block stands for it, whether it is written out or not
+            continue
         elif tag in INLINE:
             continue
         elif close:
@@ -93,10 +97,18 @@ def parse(html: str) -> list[Element]:
     return blocks
 
 
-def _signs(block: Element) -> list[str]:
-    length = sum(len(t) for _, t in block.texts)
-    size = "none" if not length else "short" if length < 40 else "line" if length < 160 else "long"
-    return [f"tag {block.tag}", *(f"name {n}" for n in block.names), f"text {size}", f"links {3 * block.linked // max(length, 1)}" if length else "links -"]
+def _signs(blocks: list[Element]) -> Iterator[list[str]]:
+    """What speaks for or against each block: its own marks, whether it stands in no region, and whether the page has any."""
+    plain = not any((b.names or b.tag in REGIONS) and not b.hidden for b in blocks)
+    for block in blocks:
+        length = sum(len(t.strip()) for _, t in block.texts)
+        size = "none" if not length else "short" if length < 40 else "line" if length < 160 else "long"
+        signs = [f"tag {block.tag}", *(f"name {n}" for n in block.names), f"text {size}", f"links {3 * block.linked // length}" if length else "links -"]
+        if plain:
+            signs.append("plain page")
+        elif block.parent >= 0 and blocks[block.parent].tag == "body" and not block.names:
+            signs.append(f"loose {block.tag}")
+        yield signs
 
 
 @dataclass
@@ -112,9 +124,9 @@ def fit(pages: list[tuple[list[Element], list[bool]]], smooth: float = 0.5) -> P
     pair, total, roots = [[1.0, 1.0], [1.0, 1.0]], [0, 0], 0
     for blocks, labels in pages:
         roots += labels[0]
-        for block, label in zip(blocks, labels):
+        for block, label, signs in zip(blocks, labels, _signs(blocks)):
             total[label] += 1
-            for sign in _signs(block):
+            for sign in signs:
                 seen[sign][label] += 1
             if block.parent >= 0:
                 pair[labels[block.parent]][label] += 1
@@ -125,7 +137,7 @@ def fit(pages: list[tuple[list[Element], list[bool]]], smooth: float = 0.5) -> P
 
 def marginals(blocks: list[Element], model: PageModel) -> np.ndarray:
     """Each block's probability of being content given the whole page, by messages up and down the tree."""
-    own = [exp(max(-30.0, min(30.0, sum(model.signs.get(s, 0.0) for s in _signs(b))))) for b in blocks]
+    own = [exp(max(-30.0, min(30.0, sum(model.signs.get(s, 0.0) for s in signs)))) for signs in _signs(blocks)]
     below = [[1.0, o] for o in own]
     up = [[1.0, 1.0] for _ in blocks]
     link = model.like_parent
@@ -189,9 +201,10 @@ def labelled_pages(count: int = 400, seed: int = 7) -> list[tuple[list[Element],
             continue
         regions = [(*OTHER[i], False) for i in rng.integers(0, len(OTHER), 5)]
         regions.insert(int(rng.integers(1, 5)), (*CONTENT[rng.integers(len(CONTENT))], True))
-        outer = add("div", 1, False, str(rng.choice(["wrapper", "page", "container", ""]))) if rng.random() < 0.4 else 1
+        loose = rng.random() < 0.15  # the text stands between the other regions, in none of its own
+        outer = 1 if loose else add("div", 1, False, str(rng.choice(["wrapper", "page", "container", ""]))) if rng.random() < 0.4 else 1
         for tag, names, label in regions:
-            region = add(tag, outer, label, names, int(rng.integers(5, 200)) if rng.random() < (0.1 if label else 0.4) else 0)
+            region = outer if loose and label else add(tag, outer, label, names, int(rng.integers(5, 200)) if rng.random() < (0.1 if label else 0.4) else 0)
             if label:
                 add("h1", region, True, "", int(rng.integers(3, 90)))
             for _ in range(int(rng.integers(1, 12 if label else 6))):

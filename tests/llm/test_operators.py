@@ -166,6 +166,17 @@ def test_main_text_of_a_page_with_all_kinds_of_regions():
     assert main_text.main_text(None, model) == main_text.main_text("", model) == ""
 
 
+def test_main_text_of_pages_without_regions():
+    model = main_text.fit(main_text.labelled_pages())
+    for page, want in [
+        ("Made-up text &amp; more", "Made-up text & more"),
+        ("<html><body><h1>Title</h1><p>One\n two</p><div>Three</div></body></html>", "Title One two Three"),
+        ("<body><nav><a href=x>Home</a></nav><p>Text between</p><footer>2020</footer></body>", "Text between"),
+        ("<script>var a</script><ul class=menu><li><a href=x>Home</a></ul>", ""),
+    ]:
+        assert main_text.main_text(page, model) == want
+
+
 def test_quality_of_labelled_documents(spark, data_dir):
     got = quality.document_quality(spark, f"{data_dir}/sf0.01").join(spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet"), "doc_id").collect()
     good = [r.keep for r in got if r.quality == 1 and not r.toxic]
