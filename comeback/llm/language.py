@@ -25,6 +25,8 @@ from comeback.llm.words import slices
 UNKNOWN = "und"
 #: N-grams of these lengths fall into this many buckets.
 LENGTHS, BUCKETS = (1, 2, 3, 4), 1 << 16
+#: Texts whose n-grams are held at a time in training.
+_AT_ONCE = 32
 
 
 @dataclass
@@ -76,20 +78,22 @@ def fit(texts: list[str], languages: list[str], landmarks: int = 256, ridge: flo
     names = sorted(set(languages))
     if not names:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0, np.float32))
-    x = np.empty((len(texts), BUCKETS), np.float32)
-    for i in range(0, len(texts), 64):
-        x[i : i + 64] = normalised(presence(texts[i : i + 64])[0])
-    marks = x[:: max(1, -(-len(x) // landmarks))]
+    marked = texts[:: max(1, -(-len(texts) // landmarks))]
+    marks = np.empty((len(marked), BUCKETS), np.float32)
+    for i in range(0, len(marked), _AT_ONCE):
+        marks[i : i + _AT_ONCE] = normalised(presence(marked[i : i + _AT_ONCE])[0])
+    # Only the likeness to the landmarks is kept of each text, not its n-grams.
+    alike = np.concatenate([normalised(presence(texts[i : i + _AT_ONCE])[0]) @ marks.T for i in range(0, len(texts), _AT_ONCE)])
     size, basis = np.linalg.eigh((marks @ marks.T).astype(float))
     use = size > 1e-6 * size.max()
     to_space = basis[:, use] / np.sqrt(size[use])
-    z = (x @ marks.T) @ to_space
+    z = alike @ to_space
     y = np.array(languages)[:, None] == np.array(names)
     share = y.mean(0)
     centre = z.mean(0)
     zc = z - centre
     w = np.linalg.solve(zc.T @ zc + ridge * len(z) * np.eye(z.shape[1]), zc.T @ (y - share))
-    return LanguageModel(names, (marks.T @ (to_space @ w)).astype(np.float32), (share - centre @ w).astype(np.float32))
+    return LanguageModel(names, marks.T @ (to_space @ w).astype(np.float32), (share - centre @ w).astype(np.float32))
 
 
 def labelled_sample(documents: DataFrame, per_language: int, most_languages: int) -> pd.DataFrame:
