@@ -11,9 +11,13 @@ from comeback.llm.scratch import rows_with_keys, stored
 SKETCH_BITS, MARGIN = 8, 1 / 3
 
 
+def _line_key(line: F.Column) -> F.Column:
+    """A hash of a line, surrounding white space aside."""
+    return F.xxhash64(F.trim(F.translate(line, "\r\t", "  ")))
+
+
 def _line_keys(text: F.Column) -> F.Column:
-    """A hash for each line, surrounding white space aside."""
-    return F.transform(F.split(text, "\n"), lambda line: F.xxhash64(F.trim(F.translate(line, "\r\t", "  "))))
+    return F.transform(F.split(text, "\n"), _line_key)
 
 
 def widespread_lines(documents: DataFrame, sites: int = 10) -> DataFrame:
@@ -36,10 +40,10 @@ def widespread_lines(documents: DataFrame, sites: int = 10) -> DataFrame:
     return spread.where(sure).select("line").unionByName(exact.select("line"))
 
 
-def remove_widespread_lines(documents: DataFrame, sites: int = 10, most: float = 0.5) -> DataFrame:
+def remove_widespread_lines(documents: DataFrame, sites: int = 10) -> DataFrame:
     """Take lines that at least ``sites`` sources share out of each text; adds ``n_lines_removed``.
 
-    If they make up more than ``most`` of a text's characters, the text is a copy of a spread document, not
+    They go whatever their share of the text. Only a text without any other line is a copy of a spread document, not
     a page with boilerplate, and stays whole: choosing among copies is not the business of this step.
     Null and empty texts stay as they are. Columns other than ``n_chars``, which follows the text, don't change. ``documents``
     has doc_id, text and source.
@@ -50,10 +54,10 @@ def remove_widespread_lines(documents: DataFrame, sites: int = 10, most: float =
     held = stored(rows_with_keys(held, common, "line").groupBy("doc_id").agg(F.collect_set("line").alias("__lines")))
     # Texts meet their lines by one shuffle at every size: both sides grow with the corpus.
     joined = documents.join(held.hint("merge"), "doc_id", "left")
-    kept = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("__lines", F.xxhash64(F.trim(F.translate(x, "\r\t", "  ")))))
+    kept = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("__lines", _line_key(line)))
     joined = joined.withColumn("__kept", F.when(F.col("__lines").isNotNull(), kept))
     shorter = F.array_join("__kept", "\n")
-    joined = joined.withColumn("__use", F.coalesce(F.length(shorter) >= F.length("text") * (1 - most), F.lit(False)))
+    joined = joined.withColumn("__use", F.coalesce(F.exists("__kept", lambda line: _line_key(line) != F.xxhash64(F.lit(""))), F.lit(False)))
     changed = {
         "n_lines_removed": F.when(F.col("__use"), F.size(F.split("text", "\n")) - F.size("__kept")).otherwise(0),
         "text": F.when(F.col("__use"), shorter).otherwise(F.col("text")),

@@ -98,6 +98,14 @@ def test_lines_of_many_sites_go_and_copies_stay(spark):
     assert [got[i].text for i in (12, 13, 14)] == ["Subscribe now", None, ""] and got[0]["count"] == "x"
 
 
+def test_shared_lines_go_from_texts_that_are_mostly_shared_lines(spark):
+    shared = "Subscribe now to our weekly letter\n\nAll rights reserved by the owners"
+    texts = [f"{shared}\nonly {i}" for i in range(12)] + [f"{shared}\n \t"]
+    got = {r.doc_id: r for r in site_lines.remove_widespread_lines(documents(spark, texts)).collect()}
+    assert all((got[i].text, got[i].n_lines_removed) == (f"\nonly {i}", 2) for i in range(12))
+    assert (got[12].text, got[12].n_lines_removed) == (texts[12], 0)
+
+
 def test_length_column_follows_texts_that_lost_lines(spark):
     texts = [f"{' '.join(made_up(i, 30))}\nSubscribe now" for i in range(60, 72)] + ["no shared line", None]
     rows = documents(spark, texts).selectExpr("*", "length(text) n_chars").unionByName(documents(spark, ["without id", None]).selectExpr("cast(null as long) doc_id", "text", "lang", "source", "count", "length(text) n_chars"))
