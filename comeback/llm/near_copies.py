@@ -1,9 +1,11 @@
 """Groups of documents whose word shingles overlap almost entirely.
 
-Two sets that reach the similarity differ in at most k shingles, k following from their size. The
+Two sets that reach a high similarity differ in at most k shingles, k following from their size. The
 domain of shingles is dealt into groups of three parts, so many that some group has at most
 one difference; leaving out each part of a group in turn then gives a signature that both sets share.
 Sets are signed once per band of sizes, and sets near a band's edge in the next one as well.
+Below 90 percent such parts would hold so few shingles that one common passage makes candidates. There a
+signature joins the least of all shingles under several orders (MinHash), which similar sets alone often share.
 Documents that share signatures are compared exactly, in blocks of bounded size.
 """
 
@@ -23,9 +25,11 @@ from comeback.llm.scratch import rows_with_keys, stored
 from comeback.llm.words import mix, run_hashes, slices, word_hashes
 
 #: Sets above this size are signed by a sample of the domain. The differences then allowed for are so many standard
-#: deviations above their mean, so that about one in a million pairs right at a similarity of 90 percent, and one in a
-#: thousand below that, share no signature. Smaller sets that are similar always share one.
-SIGNED_SHINGLES = 800
+#: deviations above their mean, so that about one in a million pairs right at a similarity of 90 percent
+#: share no signature. Smaller sets that are similar always share one.
+SIGNED_SHINGLES, DEVIATIONS, BAND_RATIO = 800, 5, 1.5
+#: Below 90 percent, the share of pairs right at the similarity that may have no common signature.
+MISSED = 1e-6
 MOST_DEALS = 32
 #: Shingles that one task compares at a time, for each of two blocks.
 BLOCK_SHINGLES = 1_000_000
@@ -53,23 +57,17 @@ class Band:
     spare: int  # so many groups of a set may be too empty to tell sets apart
 
 
-def _settings(percent: int) -> tuple[float, int]:
-    """Ratio of the sizes in a band, and deviations allowed for in samples: narrow bands keep many small parts filled."""
-    return (1.5, 5) if percent >= 90 else (1.25, 3)
-
-
 @cache
 def _band(number: int, percent: int) -> Band:
-    ratio, deviations = _settings(percent)
-    largest = int(ratio**number)
+    largest = int(BAND_RATIO**number)
     sample = 1 << max(0, int(np.ceil(np.log2(largest / SIGNED_SHINGLES))))
     differences = 2 * largest * (100 - percent) // (100 + percent)
     if not differences:
         return Band(largest, 1, 0, 0)
     if sample > 1:
-        differences = int(differences / sample + deviations * (differences / sample) ** 0.5) + 1
+        differences = int(differences / sample + DEVIATIONS * (differences / sample) ** 0.5) + 1
     needed, spare = differences // 2 + 1, 0
-    least = largest / ratio * percent / 100 / sample
+    least = largest / BAND_RATIO * percent / 100 / sample
     for _ in range(20):
         third = least / (needed + spare) / 3
         empty = (needed + spare) * (3 * np.exp(-2 * third) - 2 * np.exp(-3 * third))
@@ -77,10 +75,34 @@ def _band(number: int, percent: int) -> Band:
     return Band(largest, sample, needed + spare, spare)
 
 
+@cache
+def _orders(percent: int) -> np.ndarray:
+    """Odd factors that each put hashes in another order; a row of them makes a signature that a sixth of pairs at ``percent`` share."""
+    alike = percent / 100
+    joined = max(1, int(np.log(1 / 6) / np.log(alike)))
+    rows = int(np.ceil(np.log(MISSED) / np.log(1 - alike**joined)))
+    return np.random.default_rng(percent).integers(0, 2**31, (rows, joined), np.uint32) * np.uint32(2) + np.uint32(1)
+
+
+def _least_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
+    if 100 * len(shingles) < percent * (len(shingles) + 1):  # too small for any different set to be similar
+        return np.zeros(0, np.uint64)
+    orders, short = _orders(percent), (shingles >> _U(32)).astype(np.uint32)
+    least = np.full(orders.size, 2**32 - 1, np.uint32)
+    for begin in range(0, len(short), 128):
+        np.minimum(least, (short[begin : begin + 128, None] * orders.ravel()).min(0), out=least)
+    found = np.arange(len(orders), dtype=np.uint64)
+    for column in least.reshape(orders.shape).T:
+        found = mix(found * _U(0x9E3779B97F4A7C15) + column)
+    return found
+
+
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Values of which any two different sets with Jaccard similarity of ``percent`` share at least one."""
+    if percent < 90:
+        return _least_signatures(shingles, percent)
     size, found = len(shingles), []
-    number = int(np.log(max(size, 1)) / np.log(_settings(percent)[0]))
+    number = int(np.log(max(size, 1)) / np.log(BAND_RATIO))
     while _band(number, percent).largest < size:
         number += 1
     for name in (number, number + 1):

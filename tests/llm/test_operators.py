@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from comeback.llm import archives, contamination, graph, language, main_text, near_copies, neighbours, passages, quality, site_lines, subword
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -54,7 +55,7 @@ def test_repeated_passages_are_removed_as_by_brute_force(spark):
         assert got[i].kept == " ".join(w for j, w in enumerate(own) if j not in gone)
 
 
-@pytest.mark.parametrize("words, percent", [(3, 90), (5, 90)])
+@pytest.mark.parametrize("words, percent", [(3, 90), (5, 90), (3, 80), (5, 80)])
 def test_near_copies_equal_all_pairs(spark, words, percent):
     base, rng, texts = made_up(8, 300, 5000), np.random.default_rng(9), [None, "", "one", "ONE", "two words"]
     for edits in [0, 0, 1, 2, 3, 4, 5, 6, 8, 12, 20] * 3:
@@ -76,6 +77,20 @@ def test_near_copies_equal_all_pairs(spark, words, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_copies_with_a_similarity_of_80_percent_go_from_the_corpus(spark):
+    base = made_up(11, 300, 5000)
+    edited = [f"new{i}" if i in (50, 100, 150, 200, 250) else word for i, word in enumerate(base)]  # 271 of 321 shingles in common
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, documents(spark, [" ".join(base), " ".join(edited), " ".join(made_up(12, 300, 5000))]), "")
+    assert {r.doc_id for r in kept.collect()} == {0, 2}
+
+
+def test_a_common_passage_makes_no_candidates_at_80_percent():
+    passage = made_up(13, 100, 5000)
+    texts = pa.array([" ".join(made_up(i, 200, 5000) + passage) for i in range(100, 200)])
+    signed = np.concatenate([near_copies.signatures(s, 80) for s in near_copies.shingle_sets(texts, 5)])
+    assert len(signed) - len(np.unique(signed)) < 10
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(40).selectExpr("(id * 7) % 41 a", "((id + 1) * 7) % 41 b")
     got = graph.components(links).collect()
