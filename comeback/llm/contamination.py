@@ -1,9 +1,8 @@
 """Documents that hold items of a benchmark, word for word or slightly edited.
 
-A random walk copies a sequence of words to a longer one: at each step it writes the current word and moves on or
-stays, as a random function of step and word tells. Sequences that are a few edits apart soon walk in
-step again, so their copies agree in most places. A few sampled places therefore make a key that an item and an edited copy
-share with good odds, and several walks bring the odds near one. Every shared key is verified by edit distance.
+An item with at most k edited words, cut into k + 1 pieces, has a piece that no edit touches. So the
+pieces of all items are looked up among the runs of words of each text, and every place where one stands
+is verified by edit distance. No copy within the allowed edits is missed, whatever the item's length.
 """
 
 from __future__ import annotations
@@ -13,15 +12,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comeback.llm.words import mix, slices, word_hashes
+from comeback.llm.words import run_hashes, run_starts, slices, word_hashes
 
-#: Walks, sampled places of each, and words between the starts of windows (items start at as many offsets instead).
-WALKS, PLACES, STRIDE = 6, 3, 4
-#: Shorter items are too common to tell anything; so many items are held by a task at a time.
-LEAST_WORDS, ITEMS_AT_ONCE = 8, 5000
+#: Pieces are looked up by so many of their words at most; so many items are held by a task at a time.
+MOST_WORDS, ITEMS_AT_ONCE = 8, 5000
+#: Characters of scripts written without spaces; each is a word.
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 _FILTER_BITS = 22
 _U = np.uint64
 
@@ -33,54 +33,30 @@ class Items:
     keys: np.ndarray  # in order
     owner: np.ndarray  # item and offset of each key
     offset: np.ndarray
-    spans: list[int]  # least length of each class of items
-
-
-def _places(span: int, walk: int) -> np.ndarray:
-    """Steps whose words make up a key for items of ``span`` words or more; a walk takes about two steps a word."""
-    steps = int(1.5 * (span - STRIDE))
-    return np.sort(np.random.default_rng((span, walk)).choice(steps, PLACES, replace=False))
-
-
-def _walk_keys(words: np.ndarray, start: np.ndarray, spans: list[int]) -> Iterator[tuple[int, np.ndarray]]:
-    """For each walk and class of items, the keys of the windows that begin at ``start``."""
-    most = max((int(1.5 * (span - STRIDE)) for span in spans), default=0)
-    words = np.append(words, np.zeros(most + 1, np.uint64))  # a walk may leave the last text
-    for walk in range(WALKS):
-        moves = mix(words + _U(walk * 7919 + 1)).view(np.uint8).reshape(-1, 8)
-        places = {span: _places(span, walk) for span in spans}
-        keys = {span: np.full(len(start), walk * 131 + span, np.uint64) for span in spans}
-        at = start.astype(np.int64)
-        for step in range(max(p[-1] for p in places.values()) + 1):
-            if step % 8 == 0:  # a bit a step, by the byte
-                bits = np.ascontiguousarray(moves[:, step // 8 % 8])
-            for span in spans:
-                if step in places[span]:
-                    keys[span] = mix(keys[span] + words[at])
-            at += (bits.take(at) >> np.uint8(step % 8)) & np.uint8(1)
-        for span in spans:
-            yield span, keys[span]
-
-
-def _class(length: int) -> int:
-    span = LEAST_WORDS
-    while span * 3 // 2 <= length:
-        span = span * 3 // 2
-    return span
-
-
-def index_items(ids: np.ndarray, texts: list[str]) -> Items:
-    flat, at = word_hashes(pa.array(texts, pa.string()), fold_case=True)
+    lengths: list[int]  # numbers of words that keys are made of
+
+
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    if pc.any(pc.match_substring_regex(texts, UNSPACED)).as_py():
+        texts = pc.replace_substring_regex(texts, UNSPACED, r" \1 ")
+    return word_hashes(texts, fold_case=True)
+
+
+def index_items(ids: np.ndarray, texts: list[str], share: float) -> Items:
+    flat, at = _words(pa.array(texts, pa.string()))
     words = [flat[a:b] for a, b in zip(at[:-1], at[1:])]
-    found = []
+    found, lengths = [], set()
     for i, item in enumerate(words):
-        if len(item) >= LEAST_WORDS:
-            for _, keys in _walk_keys(item, np.arange(STRIDE), [_class(len(item))]):
-                found += [(key, i, offset) for offset, key in enumerate(keys)]
+        if len(item):
+            pieces = min(int(share * len(item)) + 1, len(item))
+            length = min(len(item) // pieces, MOST_WORDS)
+            keys = run_hashes(item, length)
+            found += [(keys[offset], i, offset) for offset in (len(item) * piece // pieces for piece in range(pieces))]
+            lengths.add(length)
     keys = np.array([f[0] for f in found], np.uint64)
     order = np.argsort(keys, kind="stable")
     owner, offset = (np.array([f[k] for f in found], np.int64)[order] for k in (1, 2))
-    return Items(np.asarray(ids), words, keys[order], owner, offset, sorted({_class(len(w)) for w in words if len(w) >= LEAST_WORDS}))
+    return Items(np.asarray(ids), words, keys[order], owner, offset, sorted(lengths))
 
 
 def edits_within(item: np.ndarray, text: np.ndarray, most: int) -> int | None:
@@ -97,12 +73,13 @@ def edits_within(item: np.ndarray, text: np.ndarray, most: int) -> int | None:
 
 def _matches(words: np.ndarray, at: np.ndarray, items: Items, share: float) -> dict[tuple[int, int], int]:
     """Fewest edits for each text and item that are near each other."""
-    start = np.concatenate([np.arange(a, b, STRIDE) for a, b in zip(at[:-1], at[1:])] or [np.zeros(0, np.int64)]).astype(np.int32)
     known = np.zeros(1 << _FILTER_BITS, bool)
     known[(items.keys >> _U(64 - _FILTER_BITS)).astype(np.int64)] = True
     found: dict[tuple[int, int], int] = {}
     tried = set()
-    for _, keys in _walk_keys(words, start, items.spans):
+    for length in items.lengths:
+        start, _ = run_starts(at, length)
+        keys = run_hashes(words, length)[start]
         likely = np.flatnonzero(known[(keys >> _U(64 - _FILTER_BITS)).astype(np.int64)])
         low, high = np.searchsorted(items.keys, keys[likely]), np.searchsorted(items.keys, keys[likely], "right")
         for place, a, b in zip(start[likely[high > low]], low[high > low], high[high > low]):
@@ -123,8 +100,8 @@ def _matches(words: np.ndarray, at: np.ndarray, items: Items, share: float) -> d
 def contaminated(documents: DataFrame, benchmark: DataFrame, share: float = 0.15) -> DataFrame:
     """Pairs (doc_id, item_id, edits): the whole text holds the item with at most ``share`` of its words edited.
 
-    A-Z counts as a-z. Null texts and items of fewer than eight words match nothing. Documents are
-    read once for each 5,000 items of ``benchmark`` (item_id, text).
+    A-Z counts as a-z. Null texts and items without words match nothing; an item too short for an edit
+    matches word for word. Documents are read once for each 5,000 items of ``benchmark`` (item_id, text).
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text").where("text is not null")
     benchmark = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null")
@@ -133,9 +110,9 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, share: float = 0.15
     def search(items: Items) -> DataFrame:
         def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in slices(batches, "text"):
-                if not items.spans:
+                if not items.lengths:
                     continue
-                words, at = word_hashes(part.column("text"), fold_case=True)
+                words, at = _words(part.column("text"))
                 found = _matches(words, at, items, share)
                 ids = part.column("doc_id").take(pa.array([t for t, _ in found], pa.int64()))
                 yield pa.RecordBatch.from_arrays(
@@ -147,7 +124,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, share: float = 0.15
     result = None
     for block in range(blocks):
         rows = benchmark.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).toPandas()
-        found = search(index_items(rows["item_id"].to_numpy(), rows["text"].tolist()))
+        found = search(index_items(rows["item_id"].to_numpy(), rows["text"].tolist(), share))
         result = found if result is None else result.unionByName(found)
     return result
 

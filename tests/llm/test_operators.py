@@ -106,6 +106,27 @@ def test_benchmark_items_are_found_whole_and_edited(spark):
     assert got == {(0, 0, 0), (1, 1, 2)}
 
 
+def test_every_item_with_the_most_edits_allowed_is_found(spark):
+    rng, items, texts = np.random.default_rng(14), [], []
+    for n in list(range(7, 127)) * 2:
+        items.append(made_up(1000 + len(items), n, 3000))
+        copy = list(items[-1])
+        for edit in range(int(0.15 * n)):  # words put in, taken out and replaced
+            at = int(rng.integers(len(copy)))
+            copy[at : at + (edit % 3 != 0)] = ["other"] * (edit % 3 != 1)
+        texts.append(" ".join(made_up(5000 + len(items), 40, 3000) + copy + made_up(9000 + len(items), 40, 3000)))
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    got = {r.doc_id: r.edits for r in contamination.contaminated(documents(spark, texts), benchmark).collect() if r.doc_id == r.item_id}
+    assert set(got) == set(range(len(items))) and all(got[i] <= int(0.15 * len(t)) for i, t in enumerate(items))
+
+
+def test_short_items_and_items_without_spaces_are_found(spark):
+    texts = ["so Name three rivers now", "name three other rivers", "他说今天天气很好我们去公园散步吧然后回家", "今天我们回家"]
+    benchmark = spark.createDataFrame([(1, "name three rivers"), (2, "今天天气很好我们去公园"), (3, "")], "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.edits) for r in contamination.contaminated(documents(spark, texts), benchmark).collect()}
+    assert got == {(0, 1, 0), (2, 2, 0)}
+
+
 def test_lines_of_many_sites_go_and_copies_stay(spark):
     texts = [f"{' '.join(made_up(i, 30))}\nSubscribe now\nonly {i}" for i in range(60, 72)] + ["Subscribe now", None, ""]
     got = {r.doc_id: r for r in site_lines.remove_widespread_lines(documents(spark, texts)).collect()}
