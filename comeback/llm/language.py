@@ -10,7 +10,7 @@ matrix product.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 
 import numpy as np
@@ -34,6 +34,7 @@ class LanguageModel:
     languages: list[str]
     weights: np.ndarray  # a row per bucket, a column per language
     offset: np.ndarray
+    least: float = -np.inf  # texts with less evidence are in no known language
 
 
 @cache
@@ -73,6 +74,14 @@ def normalised(found: np.ndarray) -> np.ndarray:
     return found / np.sqrt(np.maximum(found.sum(1, keepdims=True), 1))
 
 
+def judged(found: np.ndarray, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each text the place of its language, the score, and the evidence: what its n-grams weigh for the language on average."""
+    gain = normalised(found) @ model.weights
+    value = np.clip(gain + model.offset, 1e-6, 1)
+    best = value.argmax(1)
+    return best, value.max(1) / value.sum(1), gain[np.arange(len(best)), best] / np.sqrt(np.maximum(found.sum(1), 1))
+
+
 def fit(texts: list[str], languages: list[str], landmarks: int = 256, ridge: float = 1e-2) -> LanguageModel:
     """Train on labelled texts; every ``len(texts) / landmarks``-th text is a landmark."""
     names = sorted(set(languages))
@@ -117,11 +126,33 @@ def train(documents: DataFrame, per_language: int = 300, most_languages: int = 1
     return fit(sample["text"].tolist(), sample["lang"].tolist())
 
 
+def with_least_evidence(model: LanguageModel, documents: DataFrame, most: int = 5000) -> LanguageModel:
+    """Let ``model`` reject texts with less than half the evidence that all but a thousandth of labelled ``documents`` have.
+
+    The documents must not be among those it was trained on; at most ``most`` are read.
+    """
+    known = documents.where(F.col("text").isNotNull() & F.col("lang").isin(model.languages))
+    ids = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+
+    def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for wide in slices(batches, "text", 1 << 20):
+            for begin in range(0, wide.num_rows, 128):
+                part = wide.slice(begin, 128)
+                found, some = presence(part.column("text").to_pylist())
+                best, _, evidence = judged(found, model)
+                right = some & (np.array(model.languages, object)[best] == np.array(part.column("lang").to_pylist(), object))
+                yield pa.RecordBatch.from_arrays([pa.array(evidence[right].astype(float))], names=["evidence"])
+
+    sample = known.select("doc_id", "text", "lang").join(F.broadcast(ids), "doc_id", "left_semi").select("text", "lang")
+    lowest = sample.mapInArrow(weighed, "evidence double").agg(F.percentile("evidence", F.lit(0.001))).first()[0]
+    return model if lowest is None else replace(model, least=lowest / 2)
+
+
 def predict(df: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1) from the whole ``text`` of each row.
 
-    A text that is null or has no letters, and any text if the model knows no language, gets
-    ``und`` and 0. Columns of the same names are replaced.
+    A text that is null, has no letters or less evidence than the model asks for, and any text if the model knows
+    no language, gets ``und`` and 0. Columns of the same names are replaced.
     """
     df = df.drop("lang_pred", "score")
     schema = T.StructType([*df.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
@@ -134,9 +165,9 @@ def predict(df: DataFrame, model: LanguageModel) -> DataFrame:
                 found, some = presence(part.column("text").to_pylist())
                 best, score = np.full(len(some), len(names) - 1), np.zeros(len(some))
                 if model.languages:
-                    value = np.clip(normalised(found) @ model.weights + model.offset, 1e-6, 1)
-                    best = np.where(some, value.argmax(1), best)
-                    score = np.where(some, value.max(1) / value.sum(1), 0.0)
+                    likely, sure, evidence = judged(found, model)
+                    some &= evidence >= model.least
+                    best, score = np.where(some, likely, best), np.where(some, sure, 0.0)
                 columns = [*part.columns, pa.array(names[best], pa.string()), pa.array(score.astype(float))]
                 yield pa.RecordBatch.from_arrays(columns, names=[*part.schema.names, "lang_pred", "score"])
 

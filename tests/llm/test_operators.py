@@ -10,6 +10,7 @@ import zipfile
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from comeback.llm import archives, contamination, graph, language, main_text, near_copies, neighbours, passages, quality, site_lines, subword
@@ -200,6 +201,19 @@ def test_languages_of_held_out_texts(spark, data_dir):
     assert [r.lang_pred for r in odd] == ["und", "und", "und", "en"]
 
 
+def test_texts_in_no_labelled_language_go_and_clean_ones_stay(spark, data_dir):
+    clean = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    noise = "".join(np.random.default_rng(15).choice(list("abcdefghijklmnopqrstuvwxyz    "), 600))  # made up for the test
+    finnish = "Tämä teksti kertoo säästä ja metsistä, joita malli ei ole koskaan nähnyt, ja sen pitää lähteä pois."
+    odd = spark.createDataFrame([(-1, noise, None), (-2, finnish, None), (-3, "12 !?", "en"), (-4, None, "en")], "doc_id long, text string, lang string")
+    docs = clean.unionByName(odd, allowMissingColumns=True)
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").select("doc_id").collect()}
+    whole = {r.doc_id for r in clean.where("text rlike '[a-zA-Z]'").select("doc_id").collect()}
+    assert not kept & {-1, -2, -3, -4} and len(whole - kept) <= len(whole) // 1000
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, unlabelled, "").select("doc_id").collect()} == whole | {-1, -2}
+
+
 def test_main_text_of_a_page_with_all_kinds_of_regions():
     page = """<body><header><h1>Site</h1></header><div class="cookie-notice">We use cookies</div><div class="post-body"><h1>Title</h1>
       <p>The text goes on for some   time &amp; says <b>bold</b>ly what there is to say about the matter.<p>Then it ends.</div>
