@@ -25,9 +25,10 @@ ROWS_AT_ONCE, QUERIES_AT_ONCE = 16_384, 2_048
 
 
 def centres_of(x: np.ndarray, lists: int, rounds: int = 8) -> np.ndarray:
-    """k-means centres of a sample."""
+    """k-means centres of a sample, from distinct vectors on: equal centres would leave lists empty."""
     x = x.astype(np.float32)
-    centres = x[np.random.default_rng(1).permutation(len(x))[:lists]]
+    distinct = x[np.sort(np.unique(x, axis=0, return_index=True)[1])]
+    centres = distinct[np.random.default_rng(1).permutation(len(distinct))[:lists]]
     for _ in range(rounds):
         own = nearest(x, centres, 1)[:, 0]
         count = np.bincount(own, minlength=len(centres))
@@ -84,6 +85,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, reca
     Returns query_id, rank from 1, vec_id and score, the Euclidean distance of the original vectors; ties
     go to the smaller vec_id. Vectors that are null, zero or empty, hold null or non-finite components, or differ in length from
     most others take no part. Every vector is indexed; centres and the number of lists to probe are fitted on at most 20,000 of them.
+    Queries whose lists hold fewer than ``k`` others look into more lists, in the end all.
     """
     usable = (
         F.expr("coalesce(exists(embedding, x -> x != 0), false) and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
@@ -111,17 +113,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, reca
         return to_lists
 
     schema = "vec_id long, embedding array<float>, list int"
-    rows, asked = stored(vectors.mapInArrow(dealt(1), schema)), stored(queries.mapInArrow(dealt(probes), schema))
-    # Long lists and lists asked by many queries are cut into blocks; every block of one meets every block of the other.
-    cuts = F.broadcast(
-        rows.groupBy("list").agg(F.ceil(F.count("*") / ROWS_AT_ONCE).cast("int").alias("r"))
-        .join(asked.groupBy("list").agg(F.ceil(F.count("*") / QUERIES_AT_ONCE).cast("int").alias("q")), "list")
-    )  # one row per list, 4,096 at most
-    block = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    rows = rows.join(cuts, "list").select("vec_id", "embedding", "list", block("r").alias("i"), every("q").alias("j"))
-    asked = asked.join(cuts, "list").select("vec_id", "embedding", "list", every("r").alias("i"), block("q").alias("j"))
-
+    dealt_rows = stored(vectors.mapInArrow(dealt(1), schema))
     def scanned(own: pa.Table, wanted: pa.Table) -> pa.Table:
         own = own.sort_by("vec_id")
         found = []
@@ -135,10 +127,31 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, reca
         columns = [np.concatenate(c) for c in zip(*found)] or [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
 
-    keys = ["list", "i", "j"]
-    found = rows.groupBy(keys).cogroup(asked.groupBy(keys)).applyInArrow(scanned, "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    def search(queries: DataFrame, probes: int) -> DataFrame:
+        asked = stored(queries.mapInArrow(dealt(probes), schema))
+        # Long lists and lists asked by many queries are cut into blocks; every block of one meets every block of the other.
+        cuts = F.broadcast(
+            dealt_rows.groupBy("list").agg(F.ceil(F.count("*") / ROWS_AT_ONCE).cast("int").alias("r"))
+            .join(asked.groupBy("list").agg(F.ceil(F.count("*") / QUERIES_AT_ONCE).cast("int").alias("q")), "list")
+        )  # one row per list, 4,096 at most
+        block = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int")
+        every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+        rows = dealt_rows.join(cuts, "list").select("vec_id", "embedding", "list", block("r").alias("i"), every("q").alias("j"))
+        asked = asked.join(cuts, "list").select("vec_id", "embedding", "list", every("r").alias("i"), block("q").alias("j"))
+        keys = ["list", "i", "j"]
+        found = rows.groupBy(keys).cogroup(asked.groupBy(keys)).applyInArrow(scanned, "query_id long, vec_id long, score double")
+        order = Window.partitionBy("query_id").orderBy("score", "vec_id")
+        return stored(found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
+
+    found = search(queries, probes)
+    while probes < len(centres):
+        enough = found.where(F.col("rank") == k).select("query_id")
+        few = stored(queries.join(enough, F.col("vec_id") == F.col("query_id"), "left_anti"))
+        if few.isEmpty():
+            break
+        probes = min(4 * probes, len(centres))
+        found = found.join(enough, "query_id", "left_semi").select(found.columns).unionByName(search(few, probes))
+    return found
 
 
 def hundredth_vectors(spark: SparkSession, location: str) -> DataFrame:

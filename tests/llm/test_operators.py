@@ -192,6 +192,15 @@ def test_neighbours_equal_brute_force_on_odd_vectors(spark):
     assert neighbours.nearest_neighbours(vectors.limit(0), vectors).count() == 0
 
 
+def test_queries_in_small_lists_get_all_their_neighbours(spark):
+    x = np.random.default_rng(16).standard_normal((100, 8)).astype(np.float32)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 10 = 0"), k=60, recall=0.0).collect()
+    assert sorted((r.query_id, r["rank"]) for r in found) == [(i, n) for i in range(0, 100, 10) for n in range(1, 61)]
+    x[:90] = x[0]
+    assert len(np.unique(neighbours.centres_of(x, 8), axis=0)) == 8
+
+
 def test_languages_of_held_out_texts(spark, data_dir):
     location = f"{data_dir}/sf0.01"
     truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{location}/documents.parquet").select("doc_id", "lang").collect()}
