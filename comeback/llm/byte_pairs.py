@@ -1,6 +1,6 @@
 """Encoding of texts into ids of a byte-level vocabulary, and decoding, by queries of an embedded DuckDB per task.
 
-A text is cut by the vocabulary's split pattern. The bytes of each distinct word become rows (word, position, token).
+A text is cut by the vocabulary's split pattern. The bytes of each distinct word become rows (word, position, token), all positions in one order.
 A recursive query joins neighbouring tokens with the table of merges and contracts each word's pair of
 the lowest rank, until no word has such a pair. Where that pair occurs several times in a word, all occurrences are
 contracted at once, from the left: a token only ever arises from lower ranks, so none of them can be overtaken by
@@ -26,34 +26,38 @@ from comeback.llm.words import slices
 #: The pattern that the vocabulary's words were cut by.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Words that a task remembers, and bytes whose words it contracts in one query.
-KNOWN_WORDS, QUERY_BYTES = 400_000, 300_000
+KNOWN_WORDS, QUERY_BYTES = 1_000_000, 300_000
 
 CONTRACT = """
-WITH RECURSIVE word_tokens(word, position, token) USING KEY (word, position) AS (
+WITH RECURSIVE word_tokens(word, position, token) USING KEY (position) AS (
     SELECT word, position, token FROM word_bytes
-    UNION ALL
-    -- In a stretch of overlapping pairs every other one is contracted; the token after it is swallowed.
-    SELECT word, position,
-           CASE WHEN (number - before) % 2 = 0 THEN -1 WHEN merged = lowest THEN merged ELSE token END
-    FROM (
-        SELECT *, coalesce(max(number) FILTER (merged IS DISTINCT FROM lowest) OVER (
-                      PARTITION BY word ORDER BY number ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
-        FROM (
-            SELECT *, min(merged) OVER (PARTITION BY word) AS lowest
+    UNION ALL (
+        WITH pairs AS MATERIALIZED (
+            SELECT word, position, token, merged, number
             FROM (
-                SELECT word, position, token, lead(token) OVER in_word AS next_token, row_number() OVER in_word AS number
+                SELECT word, position, token, row_number() OVER in_order AS number,
+                       CASE WHEN lead(word) OVER in_order = word THEN lead(token) OVER in_order END AS next_token
                 FROM word_tokens WHERE token >= 0
-                WINDOW in_word AS (PARTITION BY word ORDER BY position)
+                WINDOW in_order AS (ORDER BY position)
             ) LEFT JOIN merges ON first_token = token AND second_token = next_token
+        ), unfinished AS (
+            SELECT word, min(merged) AS lowest, min(number) - 1 AS start FROM pairs GROUP BY word HAVING min(merged) IS NOT NULL
+        )
+        -- In a stretch of overlapping pairs every other one is contracted; the token after it is swallowed.
+        SELECT word, position,
+               CASE WHEN (number - greatest(start, before)) % 2 = 0 THEN -1 WHEN merged = lowest THEN merged ELSE token END
+        FROM (
+            SELECT *, coalesce(max(number) FILTER (merged IS DISTINCT FROM lowest) OVER (
+                          ORDER BY number ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+            FROM pairs JOIN unfinished USING (word)
         )
-        WHERE lowest IS NOT NULL
     )
 )
-SELECT word, token FROM word_tokens WHERE token >= 0 ORDER BY word, position
+SELECT word, token FROM word_tokens WHERE token >= 0 ORDER BY position
 """
 
 DECODE = """
-SELECT text, unhex(string_agg(hex, '' ORDER BY position)) AS bytes, count(*) AS known
+SELECT text, string_agg(bytes, '' ORDER BY position) AS bytes, count(*) AS known
 FROM text_tokens JOIN vocabulary USING (token) GROUP BY text ORDER BY text
 """
 
@@ -92,17 +96,17 @@ class Vocabulary:
         self.db.execute("CREATE TABLE merges AS SELECT * FROM merge_rows")
 
     def _load_vocabulary(self) -> None:
-        rows = pa.table({"token": pa.array(self.ranks.values(), pa.int32()), "hex": [t.hex() for t in self.ranks]})
+        """Tokens as strings with a character of the same number for each byte."""
+        rows = pa.table({"token": pa.array(self.ranks.values(), pa.int32()), "bytes": [t.decode("latin-1") for t in self.ranks]})
         self.db.register("vocabulary_rows", rows)
         self.db.execute("CREATE TABLE vocabulary AS SELECT * FROM vocabulary_rows")
 
     def contract(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of ``words`` in order, and how many each has."""
         sizes = np.fromiter(map(len, words), np.int64, len(words))
-        begin = np.cumsum(sizes) - sizes
         data = np.frombuffer(b"".join(words), np.uint8)
         word = np.repeat(np.arange(len(words), dtype=np.int32), sizes)
-        position = (np.arange(len(data)) - begin[word]).astype(np.int32)
+        position = np.arange(len(data), dtype=np.int32)
         self.db.register("word_bytes", pa.table([word, position, self.of_byte[data]], names=["word", "position", "token"]))
         found = self.db.execute(CONTRACT).fetchnumpy()
         return np.asarray(found["token"], np.int32), np.bincount(np.asarray(found["word"]), minlength=len(words))
@@ -145,7 +149,7 @@ class Vocabulary:
             raise ValueError("ids that the vocabulary does not hold")
         out = [b""] * len(ids)
         for row, value in zip(found["text"].to_pylist(), found["bytes"].to_pylist(), strict=True):
-            out[row] = value
+            out[row] = value.encode("latin-1")
         return pa.array(out, pa.binary())
 
 
