@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from comeback.config import DEFAULT_CONFIG, RetentionConfig
-from comeback.operators import cohorts, customers, profiling, purchases, reports, repeat_drivers, segments
+from comeback.operators import (
+    baskets, campaigns, clean_orders, cohorts, customers, populations, profiling, purchases, reports, repeat_drivers, segments,
+)
 from comeback.sources.results import export_csv, read_csv, result_path
 from comeback.sources.schemas import ROW_COUNT_LABELS, SCHEMAS
-from comeback.sources.store import replace_table, stored
+from comeback.sources.store import replace_pair, replace_table, stored
 from comeback.sources.tables import Inputs, SchemaError, conform, table_path
 
 _L, _D, _S, _DATE = T.LongType(), T.DoubleType(), T.StringType(), T.DateType()
@@ -66,6 +68,28 @@ def build_cohort_retention_table(inputs: Inputs, cfg: RetentionConfig = DEFAULT_
     return replace_table(c, "cohort_retention", database=database)
 
 
+def build_clean_orders_table(inputs: Inputs, database: str | None = None) -> DataFrame:
+    """Store usable orders as ``clean_orders`` and the others, with their faults, as ``rejected_orders``."""
+    checked = clean_orders.checked_orders(inputs.shop_orders, inputs.buyers, inputs.order_payments, inputs.order_lines)
+    accepted, rejected = ("clean_orders", clean_orders.CLEAN_COLUMNS), ("rejected_orders", clean_orders.REJECTED_COLUMNS)
+    return replace_pair(checked, "size(faults) = 0", accepted, rejected, database=database)[0]
+
+
+def also_bought_products(inputs: Inputs, cfg: RetentionConfig = DEFAULT_CONFIG) -> DataFrame:
+    return baskets.also_bought(purchases_of(inputs, cfg), inputs.order_lines)
+
+
+def purchases_of(inputs: Inputs, cfg: RetentionConfig = DEFAULT_CONFIG, *columns: str) -> DataFrame:
+    return populations.purchases(inputs.shop_orders, inputs.buyers, cfg, *columns)
+
+
+def build_reengagement_campaign_table(inputs: Inputs, cfg: RetentionConfig = DEFAULT_CONFIG, database: str | None = None) -> DataFrame:
+    orders, buyers, payments = inputs.shop_orders, inputs.buyers, inputs.order_payments
+    rfm = segments.rfm_segments(customers.customer_master(orders, buyers, payments, cfg), cfg)
+    campaign = campaigns.reengagement_campaign(rfm, orders, buyers, payments, inputs.order_lines, also_bought_products(inputs, cfg), cfg)
+    return replace_table(campaign, "reengagement_campaign", database=database)
+
+
 def report_results(
     inputs: Inputs, master: DataFrame, rfm: DataFrame, cohort_table: DataFrame, cfg: RetentionConfig = DEFAULT_CONFIG
 ) -> dict[str, DataFrame]:

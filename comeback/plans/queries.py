@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from comeback.config import DEFAULT_CONFIG as CFG
-from comeback.operators import cohorts, customers, profile, profiling, purchases, reports, repeat_drivers, segments
+from comeback.operators import cohorts, customers, profile, profiling, purchases, reports, repeat_drivers, segments, sellers
 from comeback.plans import jobs
 from comeback.sources import tables
 
@@ -226,7 +226,35 @@ def return_window_series(spark, location):
     return reports.return_window_series(time_to_return(spark, location))
 
 
+def second_purchase_curve(spark, location):
+    i = _in(spark, location)
+    return purchases.second_purchase_curve(i.shop_orders, i.buyers, CFG)
+
+
+def seller_repeat_rate(spark, location):
+    i = _in(spark, location)
+    return sellers.seller_repeat_rate(jobs.purchases_of(i, CFG), i.order_lines, CFG.min_customers)
+
+
+# Clean orders, shared buyers and the campaign built on them.
+def build_clean_orders_table(spark, location):
+    return jobs.build_clean_orders_table(_in(spark, location))
+
+
+def also_bought_products(spark, location):
+    return jobs.also_bought_products(_in(spark, location), CFG)
+
+
+def reengagement_campaign_build(spark, location):
+    return jobs.build_reengagement_campaign_table(_in(spark, location), CFG)
+
+
 # Cohorts.
+def state_cohort_retention(spark, location):
+    i = _in(spark, location)
+    return cohorts.state_cohort_retention(i.shop_orders, i.buyers, CFG)
+
+
 def build_cohort_retention_table(spark, location):
     return jobs.build_cohort_retention_table(_in(spark, location), CFG)
 

@@ -44,17 +44,18 @@ def test_held_out_accuracy_on_a_known_pattern(spark):
 
 
 def test_features_count_one_order_once(spark):
-    # Made-up rows: one order stored twice, a second person with two orders.
+    # Made-up rows: a person with one order, a second one with two.
+    known = dt.datetime(2018, 1, 20)
     facts = spark.createDataFrame(
         [
-            ("a", "o1", dt.datetime(2018, 1, 5), 50.0, 1.0, 1.0, 1.0, 1.0, 0.1, 5.0, 8.0, 0.0),
-            ("b", "o2", dt.datetime(2018, 1, 6), 20.0, 1.0, 0.0, 2.0, 1.0, 0.2, None, 9.0, 1.0),
-            ("b", "o3", dt.datetime(2018, 2, 6), 20.0, 1.0, 0.0, 2.0, 1.0, 0.2, 4.0, 9.0, 1.0),
-            ("c", "o4", dt.datetime(2018, 3, 1), 70.0, 3.0, 1.0, 1.0, 1.0, 0.0, None, None, None),
+            ("a", "o1", dt.datetime(2018, 1, 5), 50.0, 1.0, 1.0, 1.0, 1.0, 0.1, 5.0, 8.0, 0.0, known, known),
+            ("b", "o2", dt.datetime(2018, 1, 6), 20.0, 1.0, 0.0, 2.0, 1.0, 0.2, None, 9.0, 1.0, known, known),
+            ("b", "o3", dt.datetime(2018, 2, 6), 20.0, 1.0, 0.0, 2.0, 1.0, 0.2, 4.0, 9.0, 1.0, known, known),
+            ("c", "o4", dt.datetime(2018, 3, 1), 70.0, 3.0, 1.0, 1.0, 1.0, 0.0, None, None, None, None, None),
         ],
         "customer_unique_id string, order_id string, order_purchase_timestamp timestamp_ntz, paid double, "
         "installments double, card double, items double, categories double, freight_share double, score double, "
-        "delivery_days double, late double",
+        "delivery_days double, late double, reviewed_at timestamp_ntz, delivered_at timestamp_ntz",
     )
     got = {r["customer_unique_id"]: r for r in propensity.history_features(facts, dt.date(2018, 3, 1)).collect()}
     assert set(got) == {"a"}

@@ -88,11 +88,11 @@ def test_scores_do_not_depend_on_partitioning(spark):
     assert sorted(one) == sorted(many)
 
 
-def test_range_scoring_equals_one_task_scoring(spark):
+def test_scores_are_the_same_for_any_number_of_ranges(spark):
     rows = [(f"p{i:04d}", 1 + (i % 11 == 0), (i * 13 % 97) * 1.25, i % 30) for i in range(777)]
     master = _master(spark, rows)
-    small = segments.scored_master(master, DEFAULT_CONFIG).collect()
-    ranged = segments.scored_master(master, DEFAULT_CONFIG.with_(rank_in_one_task_max_rows=0, rank_partitions=5)).collect()
+    small = segments.scored_master(master, DEFAULT_CONFIG.with_(rank_partitions=1)).collect()
+    ranged = segments.scored_master(master, DEFAULT_CONFIG.with_(rank_partitions=5)).collect()
     assert sorted(small) == sorted(ranged)
 
 
