@@ -16,19 +16,20 @@ spreads with the data; the model itself has a handful of coefficients.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comeback.config import RetentionConfig
-from comeback.functions.ranking import global_positions
-from comeback.operators.populations import PERSON, TS, delivered_orders, ts_literal
+from comeback.functions.ranking import global_positions, ntile_of
+from comeback.operators.populations import PERSON, TS, delivered_orders, purchases, ts_literal
+from comeback.session import pinned
 
 FEATURES = (
     "order_value",
@@ -242,3 +243,25 @@ def repeat_purchase_propensity(i: PropensityInputs, cfg: RetentionConfig, horizo
         F.col("propensity"),
         (F.col("__place") + 1).cast("long").alias("propensity_rank"),
     )
+
+
+def propensity_lift(
+    i: PropensityInputs, cfg: RetentionConfig, as_of: dt.date = dt.date(2018, 3, 1), until: dt.date = dt.date(2018, 9, 1), groups: int = 10
+) -> DataFrame:
+    """How much better than random order the ranking finds returning one-time buyers, where the outcome is known.
+
+    Everybody with one purchase before ``as_of`` is ranked by what was known on that day, and the ranking is cut into ``groups`` of near-equal size, the likeliest
+    first. Each group is judged by purchases from ``as_of`` until ``until``. ``lift`` is its return rate over that of all ranked people.
+    """
+    since = i.orders.where(F.col(TS) >= ts_literal(cfg.start))
+    # Without the orders from that day on, neither training nor scores can know them.
+    known = replace(i, orders=since.where(F.col(TS) < ts_literal(as_of)))
+    ranked = pinned(repeat_purchase_propensity(known, cfg.with_(snapshot_date=as_of)).select(PERSON, "propensity_rank"))
+    later = purchases(since, i.buyers, cfg.with_(start=as_of, end=until)).select(PERSON).distinct().withColumn("returned", F.lit(1))
+    decile = ntile_of(F.col("propensity_rank") - 1, ranked.count(), groups)
+    counts = ranked.join(later, PERSON, "left").groupBy(decile.alias("decile")).agg(F.count("*").alias("customers"), F.count("returned").alias("returned_customers"))
+    n, r, everybody = F.col("customers"), F.col("returned_customers"), Window.partitionBy()  # over the few groups
+    return counts.select(
+        "decile", "customers", "returned_customers", (100 * r / n).alias("return_rate_pct"),
+        F.try_divide(r * F.sum(n).over(everybody), n * F.sum(r).over(everybody)).alias("lift"),
+    )

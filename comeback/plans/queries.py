@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from comeback.config import DEFAULT_CONFIG as CFG
-from comeback.operators import cohorts, customers, profile, profiling, purchases, reports, repeat_drivers, segments, sellers
+from comeback.operators import cohorts, customers, profile, profiling, purchases, reports, repeat_drivers, return_drivers, segments, sellers
 from comeback.plans import jobs
 from comeback.sources import tables
 
@@ -340,11 +340,33 @@ def findings_report_build(spark, location):
     return jobs.findings_report_build(spark, out, CFG)
 
 
+# What goes with a return, and who will return.
+def repeat_driver_model(spark, location):
+    i = _in(spark, location)
+    facts = return_drivers.first_order_facts(
+        i.shop_orders, i.buyers, i.order_payments, i.order_lines, i.products, i.category_translation, i.order_reviews, CFG
+    )
+    return return_drivers.repeat_driver_model(facts)
+
+
+def review_words_and_return(spark, location):
+    i = _in(spark, location)
+    return return_drivers.review_words_and_return(i.shop_orders, i.buyers, i.order_reviews, CFG)
+
+
+def _propensity_inputs(i: tables.Inputs):
+    from comeback.operators.propensity import PropensityInputs
+
+    return PropensityInputs(i.shop_orders, i.buyers, i.order_payments, i.order_reviews, i.order_lines, i.products)
+
+
 def repeat_purchase_propensity(spark, location):
     from comeback.operators import propensity
 
-    i = _in(spark, location)
-    inputs = propensity.PropensityInputs(
-        i.shop_orders, i.buyers, i.order_payments, i.order_reviews, i.order_lines, i.products
-    )
-    return propensity.repeat_purchase_propensity(inputs, CFG)
+    return propensity.repeat_purchase_propensity(_propensity_inputs(_in(spark, location)), CFG)
+
+
+def repeat_purchase_propensity_lift(spark, location):
+    from comeback.operators import propensity
+
+    return propensity.propensity_lift(_propensity_inputs(_in(spark, location)), CFG)
