@@ -11,8 +11,9 @@ from pyspark.sql import types as T
 
 from comeback.config import DEFAULT_CONFIG, RetentionConfig
 from comeback.operators import (
-    baskets, campaigns, clean_orders, cohorts, customers, populations, profiling, purchases, reports, repeat_drivers, segments,
+    baskets, campaigns, clean_orders, cohorts, cube, customers, forecast, populations, profiling, purchases, reports, repeat_drivers, segments,
 )
+from comeback.session import pinned
 from comeback.sources.results import export_csv, read_csv, result_path
 from comeback.sources.schemas import ROW_COUNT_LABELS, SCHEMAS
 from comeback.sources.store import replace_pair, replace_table, stored
@@ -90,6 +91,18 @@ def build_reengagement_campaign_table(inputs: Inputs, cfg: RetentionConfig = DEF
     return replace_table(campaign, "reengagement_campaign", database=database)
 
 
+def build_customer_value_forecast_table(inputs: Inputs, cfg: RetentionConfig = DEFAULT_CONFIG, database: str | None = None) -> DataFrame:
+    facts = forecast.purchase_facts(inputs.shop_orders, inputs.buyers, inputs.order_payments, inputs.order_reviews, cfg)
+    return replace_table(forecast.customer_value_forecast(facts), "customer_value_forecast", database=database)
+
+
+def build_dashboard_cube_table(inputs: Inputs, cfg: RetentionConfig = DEFAULT_CONFIG, database: str | None = None) -> DataFrame:
+    rfm = segments.rfm_segments(customers.customer_master(inputs.shop_orders, inputs.buyers, inputs.order_payments, cfg), cfg)
+    bought = purchases_of(inputs, cfg, "customer_state")
+    figures = cube.dashboard_cube(bought, rfm, inputs.order_lines, inputs.products, inputs.category_translation)
+    return replace_table(figures, "dashboard_cube", database=database)
+
+
 def report_results(
     inputs: Inputs, master: DataFrame, rfm: DataFrame, cohort_table: DataFrame, cfg: RetentionConfig = DEFAULT_CONFIG
 ) -> dict[str, DataFrame]:
@@ -137,8 +150,8 @@ def read_result(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
 
 def export_retention_results(inputs: Inputs, out_dir: str, cfg: RetentionConfig = DEFAULT_CONFIG) -> DataFrame:
     """Compute the seven results from the inputs and write them as CSV files."""
-    master = customers.customer_master(inputs.shop_orders, inputs.buyers, inputs.order_payments, cfg)
-    scored = segments.scored_master(master, cfg)
+    master = pinned(customers.customer_master(inputs.shop_orders, inputs.buyers, inputs.order_payments, cfg))
+    scored = pinned(segments.scored_master(master, cfg))
     rfm = scored.select(*segments.RFM_COLUMNS)
     results = report_results(inputs, master, rfm, cohorts.cohort_retention(inputs.shop_orders, inputs.buyers, cfg), cfg)
     results["clv_by_segment"] = segments.clv_by_segment(scored).orderBy(F.col("avg_clv").desc(), "customer_segment")

@@ -249,6 +249,14 @@ def reengagement_campaign_build(spark, location):
     return jobs.build_reengagement_campaign_table(_in(spark, location), CFG)
 
 
+def build_customer_value_forecast_table(spark, location):
+    return jobs.build_customer_value_forecast_table(_in(spark, location), CFG)
+
+
+def build_dashboard_cube_table(spark, location):
+    return jobs.build_dashboard_cube_table(_in(spark, location), CFG)
+
+
 # Cohorts.
 def state_cohort_retention(spark, location):
     i = _in(spark, location)

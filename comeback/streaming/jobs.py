@@ -35,7 +35,8 @@ def file_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
     )
 
 
-def _run(query_writer, checkpoint: str) -> None:
+def run_available(query_writer, checkpoint: str) -> None:
+    """Process the files present, then stop."""
     q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception():
@@ -52,7 +53,7 @@ def order_status_counts(spark: SparkSession, orders_folder: str, checkpoint: str
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(table_dir)
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(store), checkpoint)
+    run_available(counts.writeStream.outputMode("complete").foreachBatch(store), checkpoint)
     return spark.read.parquet(table_dir)
 
 
@@ -75,7 +76,7 @@ def _deltas_job(
     def store(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.groupBy(*delta_keys).agg(*[F.sum(c).alias(c) for c in sums]), log_dir, batch_id)
 
-    _run(transitions.writeStream.outputMode("append").foreachBatch(store), checkpoint)
+    run_available(transitions.writeStream.outputMode("append").foreachBatch(store), checkpoint)
 
 
 def _rows(chunks: Iterator[pd.DataFrame]) -> int:
@@ -294,7 +295,7 @@ def customer_master_upsert(
         rows = customers.customer_master(their_orders, their_keys, their_payments, cfg)
         write_batch(rows, log_dir, batch_id)
 
-    _run(both.writeStream.foreachBatch(store), checkpoint)
+    run_available(both.writeStream.foreachBatch(store), checkpoint)
     master_schema = T.StructType(
         [T.StructField(c, customers_schema()[c].dataType, True) for c in customers.MASTER_COLUMNS]
     )
