@@ -1,14 +1,14 @@
 """Main text of web pages, by a graphical model over the tree of their elements.
 
-Each element is content or not. What its tag, its class and id, its text and its links say is one potential; how often an
-element is like its parent is another. Messages passed from the leaves up and from the root down
+Each element is content or not. What the tag, class and id, the text and the links of a region say is one potential; how often an
+element is like its parent is another, apart for elements with and without marks of their own. Messages passed from the leaves up and from the root down
 give each element's probability given the whole page.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from comeback.llm.words import slices
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+#: A comment, a tag with its attributes, or a declaration; and the same where a quotation mark has no partner.
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>|<[!?][^>]*+>", re.S)
+_UNQUOTED = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>|<[!?][^>]*+>", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _PARTS = re.compile(r"[A-Za-z][a-z]*")
 #: Elements whose text is never shown, that have no end tag, and that stand within a line of text.
@@ -49,9 +51,24 @@ class Element:
     hidden: bool = False
 
 
+def _tokens(html: str) -> Iterator[re.Match]:
+    """Comments, tags and declarations in one scan forward; a ``<`` that no ``>`` follows is text."""
+    last, at, pattern = html.rfind(">"), html.find("<"), _TOKEN
+    while 0 <= at:
+        if at > last and not html.startswith("<!--", at):
+            return
+        token = pattern.match(html, at)
+        if token is None and pattern is _TOKEN and html[at + 1 : at + 2].isalpha():
+            pattern = _UNQUOTED  # a quotation runs to the end of the page
+            continue
+        if token:
+            yield token
+        at = html.find("<", token.end() if token else at + 1)
+
+
 def parse(html: str) -> list[Element]:
     """Blocks in page order, parents first. Inline elements belong to their block, and unclosed ones end with their parent."""
-    blocks, path, inline = [Element("html", -1)], [0], 0
+    blocks, path, inline, unclosed = [Element("html", -1)], [0], 0, Counter()
     at = place = 0
     until = None
 
@@ -63,7 +80,7 @@ def parse(html: str) -> list[Element]:
             blocks[path[-1]].texts.append((place, piece))
             blocks[path[-1]].linked += len(piece.strip()) * (inline > 0)
 
-    for token in _TOKEN.finditer(html):
+    for token in _tokens(html):
         close, tag = token[1], (token[2] or "").lower()
         if until and not (close and tag == until):
             continue
@@ -80,69 +97,88 @@ def parse(html: str) -> list[Element]:
         elif tag in INLINE:
             continue
         elif close:
-            open_ = next((i for i in range(len(path) - 1, 0, -1) if blocks[path[i]].tag == tag), 0)
-            if open_:
-                del path[open_:]
-                inline = 0
+            if unclosed[tag]:
+                inline, ended = 0, ""
+                while ended != tag:
+                    ended = blocks[path.pop()].tag
+                    unclosed[ended] -= 1
         else:
-            ended = ENDS.get(tag, {"p"})
-            while len(path) > 1 and blocks[path[-1]].tag in ended | {"p"}:
-                path.pop()
+            closes = ENDS.get(tag, set()) | {"p"}
+            while len(path) > 1 and blocks[path[-1]].tag in closes:
+                unclosed[blocks[path.pop()].tag] -= 1
             names = frozenset(p.lower() for found in _NAMES.findall(token[3]) for p in _PARTS.findall(found))
             blocks.append(Element(tag, path[-1], names, hidden=blocks[path[-1]].hidden or tag in HIDDEN))
             if not token[3].endswith("/") or tag not in HIDDEN:
                 path.append(len(blocks) - 1)
+                unclosed[tag] += 1
             until = tag if tag in RAW else None
     text("" if until else html[at:])
     return blocks
 
 
+def _marked(block: Element) -> bool:
+    return bool(block.names) or block.tag in REGIONS
+
+
 def _signs(blocks: list[Element]) -> Iterator[list[str]]:
-    """What speaks for or against each block: its own marks, whether it stands in no region, and whether the page has any."""
-    plain = not any((b.names or b.tag in REGIONS) and not b.hidden for b in blocks)
-    for block in blocks:
-        length = sum(len(t.strip()) for _, t in block.texts)
-        size = "none" if not length else "short" if length < 40 else "line" if length < 160 else "long"
-        signs = [f"tag {block.tag}", *(f"name {n}" for n in block.names), f"text {size}", f"links {3 * block.linked // length}" if length else "links -"]
-        if plain:
-            signs.append("plain page")
-        elif block.parent >= 0 and blocks[block.parent].tag == "body" and not block.names:
-            signs.append(f"loose {block.tag}")
-        yield signs
+    """What speaks for or against each marked block: its tag and names, and the text and links of all that stands unmarked in it.
+
+    Blocks without marks say nothing by themselves; they go with the block around them.
+    """
+    length, linked = [sum(len(t.strip()) for _, t in b.texts) for b in blocks], [b.linked for b in blocks]
+    for i in range(len(blocks) - 1, 0, -1):
+        if not _marked(blocks[i]):
+            length[blocks[i].parent] += length[i]
+            linked[blocks[i].parent] += linked[i]
+    for block, own, links in zip(blocks, length, linked):
+        if not _marked(block):
+            yield []
+            continue
+        size = "none" if not own else "short" if own < 100 else "some" if own < 500 else "long"
+        yield [f"tag {block.tag}", *(f"name {n}" for n in block.names), f"text {size}", f"links {3 * links // own}" if own else "links -"]
 
 
 @dataclass
 class PageModel:
     signs: dict[str, float]  # log odds for content
-    like_parent: list[list[float]]  # log odds for content are not enough here: P(own | parent)
+    like_parent: list[list[list[float]]]  # chance of each label given the parent's, for blocks without and with marks of their own
     root: float
 
+    def odds(self, signs: list[str]) -> float:
+        """What a block's signs say together; a name never met before counts as the rare ones did."""
+        known = self.signs
+        return sum(known[s] if s in known else known.get(RARE, 0.0) * s.startswith("name ") for s in signs)
+
+
+RARE = "rare name"
+
 
 def fit(pages: list[tuple[list[Element], list[bool]]], smooth: float = 0.5) -> PageModel:
     """Train on blocks with labels (content or not)."""
     seen: dict[str, list[float]] = defaultdict(lambda: [smooth, smooth])
-    pair, total, roots = [[1.0, 1.0], [1.0, 1.0]], [0, 0], 0
+    pair, total, roots = [[[1.0, 1.0], [1.0, 1.0]] for _ in range(2)], [0, 0], 0
+    names = Counter(n for blocks, _ in pages for b in blocks for n in b.names)
     for blocks, labels in pages:
         roots += labels[0]
         for block, label, signs in zip(blocks, labels, _signs(blocks)):
-            total[label] += 1
+            total[label] += bool(signs)
             for sign in signs:
-                seen[sign][label] += 1
+                seen[RARE if sign.startswith("name ") and names[sign[5:]] < 3 else sign][label] += 1
             if block.parent >= 0:
-                pair[labels[block.parent]][label] += 1
+                pair[_marked(block)][labels[block.parent]][label] += 1
     prior = log((total[1] + 1) / (total[0] + 1))
     signs = {s: log(n[1] / n[0]) - prior for s, n in seen.items()}
-    return PageModel(signs, [[n / sum(row) for n in row] for row in pair], (roots + 1) / (len(pages) + 2))
+    return PageModel(signs, [[[n / sum(row) for n in row] for row in kind] for kind in pair], (roots + 1) / (len(pages) + 2))
 
 
 def marginals(blocks: list[Element], model: PageModel) -> np.ndarray:
     """Each block's probability of being content given the whole page, by messages up and down the tree."""
-    own = [exp(max(-30.0, min(30.0, sum(model.signs.get(s, 0.0) for s in signs)))) for signs in _signs(blocks)]
+    own = [exp(max(-30.0, min(30.0, model.odds(signs)))) for signs in _signs(blocks)]
     below = [[1.0, o] for o in own]
     up = [[1.0, 1.0] for _ in blocks]
-    link = model.like_parent
+    links = [model.like_parent[_marked(b)] for b in blocks]
     for i in range(len(blocks) - 1, 0, -1):
-        no, yes = below[i]
+        (no, yes), link = below[i], links[i]
         message = [link[p][0] * no + link[p][1] * yes for p in (0, 1)]
         scale = sum(message)
         up[i] = [m / scale for m in message]
@@ -155,7 +191,7 @@ def marginals(blocks: list[Element], model: PageModel) -> np.ndarray:
     belief = [[0.0, 0.0] for _ in blocks]
     for i, block in enumerate(blocks):
         if i:
-            parent = belief[block.parent]
+            parent, link = belief[block.parent], links[i]
             above = [parent[p] / max(up[i][p], 1e-300) for p in (0, 1)]
             down = [sum(above[p] * link[p][o] for p in (0, 1)) for o in (0, 1)]
         else:
@@ -184,32 +220,41 @@ def labelled_pages(count: int = 400, seed: int = 7) -> list[tuple[list[Element],
     rng = np.random.default_rng(seed)
     pages = []
     for _ in range(count):
-        blocks, labels = [Element("html", -1), Element("body", 0)], [False, False]
-        bare = rng.random() < 0.15
+        # What stands around regions counts as content, so that a region needs marks of its own to be left out.
+        blocks, labels = [Element("html", -1), Element("body", 0)], [True, True]
+
+        def word() -> str:
+            return "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 6))
 
         def add(tag: str, parent: int, label: bool, names: str = "", length: int = 0, linked: float = 0.0) -> int:
             blocks.append(Element(tag, parent, frozenset(_PARTS.findall(names)), [(0, "x" * length)] if length else [], int(length * linked)))
             labels.append(label)
             return len(blocks) - 1
 
-        if bare:  # a plain page of text, without any regions
-            labels[:] = [True, True]
-            blocks[int(rng.integers(2))].texts.append((0, "x" * int(rng.exponential(300))))
-            for _ in range(int(rng.integers(0, 8))):
-                add(str(rng.choice(["p", "p", "p", "h1", "pre"])), 1, True, "", int(rng.exponential(250)) + 1)
-            pages.append((blocks, labels))
-            continue
         regions = [(*OTHER[i], False) for i in rng.integers(0, len(OTHER), 5)]
         regions.insert(int(rng.integers(1, 5)), (*CONTENT[rng.integers(len(CONTENT))], True))
         loose = rng.random() < 0.15  # the text stands between the other regions, in none of its own
-        outer = 1 if loose else add("div", 1, False, str(rng.choice(["wrapper", "page", "container", ""]))) if rng.random() < 0.4 else 1
+        outer = 1 if loose else add("div", 1, True, str(rng.choice(["wrapper", "page", "container", ""]))) if rng.random() < 0.4 else 1
+        # Sites name most of their regions after what they are about, and an article can be short or a list of links.
+        size, listed = float(rng.choice([20, 60, 250])), rng.random() < 0.2
         for tag, names, label in regions:
-            region = outer if loose and label else add(tag, outer, label, names, int(rng.integers(5, 200)) if rng.random() < (0.1 if label else 0.4) else 0)
+            if rng.random() < (0.7 if label else 0.03):
+                names = word()
+            if names and rng.random() < 0.5:
+                tag = str(rng.choice(["div", "section", "td", "ul"]))
+            region = outer if loose and label else add(tag, outer, label, names, int(rng.integers(5, 200)) if rng.random() < 0.3 else 0)
             if label:
-                add("h1", region, True, "", int(rng.integers(3, 90)))
+                add(str(rng.choice(["h1", "h2"])), region, True, "", int(rng.integers(3, 90)))
             for _ in range(int(rng.integers(1, 12 if label else 6))):
-                inner = str(rng.choice(["p"] * 7 + ["h2", "blockquote", "li", "div", "pre", "td"] if label else ["p", "p", "li", "li", "div", "h3", "h1", "h2"]))
-                add(inner, region, label, "", int(rng.exponential(250 if label else 60)) + 1, 0.0 if label or rng.random() < 0.5 else 1.0)
+                # What stands in a region says little about it; only menus have more links.
+                inner = "li" if label and listed else str(rng.choice(["p", "p", "p", "li", "div", "h1", "h2", "h3", "blockquote", "pre", "td", "ul"]))
+                links = float(listed and rng.random() < 0.8) if label else float(rng.random() < 0.4)
+                add(inner, region, label, word() if label and rng.random() < 0.2 else "", int(rng.exponential(size if label else 60)) + 1, links)
+            for _ in range(int(rng.integers(0, 3)) if label else 0):  # forms and adverts inside the article
+                tag, names = OTHER[rng.integers(len(OTHER))] if rng.random() < 0.5 else ("form", "")
+                inside = add(tag, region, False, names)
+                for _ in range(int(rng.integers(1, 4))):
+                    add(str(rng.choice(["p", "div", "li"])), inside, False, "", int(rng.exponential(40)) + 1)
         pages.append((blocks, labels))
     return pages
 
