@@ -8,6 +8,7 @@ import struct
 import uuid
 import zipfile
 from collections.abc import Iterator
+from hashlib import sha1
 
 import pyarrow as pa
 from pyarrow import fs
@@ -25,7 +26,10 @@ def _open(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def with_originals(pages: DataFrame) -> DataFrame:
-    """Add ``payload_digest`` (hex SHA-1) and ``refers_to``: for equal payloads, the page with the largest id. A null html is empty."""
+    """Add ``payload_digest`` (hex SHA-1) and ``refers_to``: for equal payloads, the page with the largest id. A null html is empty.
+
+    A page without an id refers to none, and copies of the page with the largest id keep their payloads as well.
+    """
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn("payload_digest", F.sha1("html"))
     largest = pages.groupBy("payload_digest").agg(F.max("page_id").alias("original"))
     other = F.when(F.col("original") != F.col("page_id"), F.col("original"))
@@ -37,7 +41,7 @@ def _record(page_id: int, url: str | None, html: str, digest: str, refers_to: in
     body = html.encode() if refers_to is None else b""
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:page:{page_id}>",
+        "WARC-Record-ID": f"<urn:page:{'' if page_id is None else page_id}>",
         "WARC-Target-URI": None if url is None else " ".join(url.split()),
         "WARC-Payload-Digest": "sha1:" + base64.b32encode(bytes.fromhex(digest)).decode(),
         "WARC-Refers-To": None if refers_to is None else f"<urn:page:{refers_to}>",
@@ -117,16 +121,19 @@ def _ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lengths = struct.unpack(f"<{length // 8}Q", file.read_at(length, at))
         at, _ = where[RECORDS]
         group: list[int] = []
+        held = 0
         for n in [*lengths, None]:
-            if group and (n is None or sum(group) + n > READ_BYTES):
+            if group and (n is None or held + n > READ_BYTES):
                 yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([at]), pa.array([group], pa.list_(pa.int64()))], names=["path", "at", "lengths"])
-                at, group = at + sum(group), []
+                at, group, held = at + held, [], 0
             if n is not None:
                 group.append(n)
+                held += n
 
 
 def _page(field: str | None) -> int | None:
-    return None if field is None else int(field.removeprefix("<urn:page:").removesuffix(">"))
+    number = (field or "").removeprefix("<urn:page:").removesuffix(">")
+    return int(number) if number else None
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,15 +145,18 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for n in row["lengths"]:
             head, _, rest = gzip.decompress(data[at : at + n]).partition(b"\r\n\r\n")
             field = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+            payload, digest = rest[: int(field["Content-Length"])], field["WARC-Payload-Digest"].removeprefix("sha1:")
+            if field["WARC-Type"] == "response" and digest != base64.b32encode(sha1(payload).digest()).decode():
+                raise ValueError(f"the payload of {field['WARC-Record-ID']} in {row['path']} is damaged")
             rows.append(
                 {
                     "page_id": _page(field["WARC-Record-ID"]),
                     "url": field.get("WARC-Target-URI"),
                     "record_type": field["WARC-Type"],
                     "payload_bytes": int(field["Payload-Length"]),
-                    "payload_digest": field["WARC-Payload-Digest"].removeprefix("sha1:"),
+                    "payload_digest": digest,
                     "refers_to": _page(field.get("WARC-Refers-To")),
-                    "payload": rest[: int(field["Content-Length"])],
+                    "payload": payload,
                 }
             )
             at += n

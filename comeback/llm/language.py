@@ -83,11 +83,11 @@ def judged(found: np.ndarray, model: LanguageModel) -> tuple[np.ndarray, np.ndar
 
 
 def fit(texts: list[str], languages: list[str], landmarks: int = 256, ridge: float = 1e-2) -> LanguageModel:
-    """Train on labelled texts; every ``len(texts) / landmarks``-th text is a landmark."""
+    """Train on labelled texts; the first ``landmarks`` are landmarks."""
     names = sorted(set(languages))
     if not names:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0, np.float32))
-    marked = texts[:: max(1, -(-len(texts) // landmarks))]
+    marked = texts[:landmarks]
     marks = np.empty((len(marked), BUCKETS), np.float32)
     for i in range(0, len(marked), _AT_ONCE):
         marks[i : i + _AT_ONCE] = normalised(presence(marked[i : i + _AT_ONCE])[0])
@@ -105,25 +105,23 @@ def fit(texts: list[str], languages: list[str], landmarks: int = 256, ridge: flo
     return LanguageModel(names, marks.T @ (to_space @ w).astype(np.float32), (share - centre @ w).astype(np.float32))
 
 
-def labelled_sample(documents: DataFrame, per_language: int, most_languages: int) -> pd.DataFrame:
-    """At most ``per_language`` texts of each of the ``most_languages`` commonest languages, by a hash of their ids."""
+def labelled_sample(documents: DataFrame, per_language: int, most_texts: int) -> pd.DataFrame:
+    """Texts of every labelled language by a hash of their ids: ``per_language`` of each, fewer if that came to more than ``most_texts``."""
     known = documents.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    common = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages)
+    languages = known.select("lang").distinct().count()
+    each = max(1, min(per_language, most_texts // max(languages, 1)))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = (
-        known.join(F.broadcast(common), "lang", "left_semi")
-        .select("doc_id", "lang", F.row_number().over(order).alias("place"))
-        .where(F.col("place") <= per_language)
-        .select("doc_id")
-    )
+    ids = known.select("doc_id", "lang", F.row_number().over(order).alias("place")).where(F.col("place") <= each).select("doc_id")
     rows = known.select("doc_id", "text", "lang").join(F.broadcast(ids), "doc_id", "left_semi")
     return rows.toPandas().sort_values("doc_id", kind="stable").drop_duplicates("doc_id")
 
 
-def train(documents: DataFrame, per_language: int = 300, most_languages: int = 100) -> LanguageModel:
-    """Fit on a bounded sample of ``documents`` (doc_id, text, lang); rows without text or language take no part."""
-    sample = labelled_sample(documents, per_language, most_languages)
-    return fit(sample["text"].tolist(), sample["lang"].tolist())
+def train(documents: DataFrame, per_language: int = 300, most_texts: int = 6000) -> LanguageModel:
+    """Fit on a bounded sample of ``documents`` (doc_id, text, lang) that holds every language; rows without text or language take no part."""
+    sample = labelled_sample(documents, per_language, most_texts)
+    # Languages take turns, so that each has a text among the landmarks.
+    sample = sample.iloc[sample.groupby("lang").cumcount().argsort(kind="stable")]
+    return fit(sample["text"].tolist(), sample["lang"].tolist(), max(256, 2 * sample["lang"].nunique()))
 
 
 def with_least_evidence(model: LanguageModel, documents: DataFrame, most: int = 5000) -> LanguageModel:

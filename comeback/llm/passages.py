@@ -98,7 +98,7 @@ def _without(documents: DataFrame, window: int) -> DataFrame:
                     counts.append(len(words))
                     removed.append(0)
                 texts.append(b" ".join(words))
-            columns = [part.column("doc_id"), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64()), pa.array(removed, pa.int64())]
+            columns = [part.column("own_id"), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64()), pa.array(removed, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "kept", "n_words", "n_removed"])
 
     return documents.mapInArrow(kept, "doc_id long, kept string, n_words long, n_removed long")
@@ -109,12 +109,13 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35) -> DataFram
 
     All windows are judged on the given texts, so every copy of a passage goes. Returns, for each row of ``documents`` (doc_id, text), ``kept`` (the
     other words, joined by one space), ``n_words`` and ``n_removed``. A null text has no words.
-    Rows that share a doc_id count as one document and are removed alike.
+    A doc_id may be null or stand for several texts. Equal rows repeat each other's words, so their windows go.
     Words are compared by 64-bit hashes of their runs. ``window`` is at least 21.
     """
     if window < PERIOD:
         raise ValueError(f"window must be at least {PERIOD} words")
-    documents = documents.select(F.col("doc_id").cast("long"), F.col("text"))
+    # Inside, a document is known by its id and text together.
+    documents = documents.select(F.xxhash64("doc_id", "text").alias("doc_id"), F.col("text"), F.col("doc_id").cast("long").alias("own_id"))
     anchors = stored(_positions(repeated(_anchors(documents, window))))
     nearby = rows_with_keys(documents, anchors, "doc_id").join(anchors, "doc_id")
     places = stored(_positions(repeated(_windows(nearby, window))))
