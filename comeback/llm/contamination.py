@@ -1,14 +1,17 @@
 """Documents that hold items of a benchmark, word for word or slightly edited.
 
-An item with at most k edited words, cut into k + 1 pieces, has a piece that no edit touches. So the
-pieces of all items are looked up among the runs of words of each text, and every place where one stands
-is verified by edit distance. No copy within the allowed edits is missed, whatever the item's length.
+A random walk over a text (the CGK embedding) reads a word at each step and stays on it or goes on to the next, as a random bit of
+that word says. Walks over two texts that differ by few edits read the same words at most steps, so edit distance becomes Hamming
+distance, and a hash of sampled steps is often equal. Such hashes are taken from every word of the items and of the windows
+of a text that are as long as an item; the walks are repeated until the target recall is reached for the item's length. Each window found
+is verified by edit distance.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil, comb, log
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +19,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comeback.llm.words import run_hashes, run_starts, slices, word_hashes
+from comeback.llm.words import mix, run_hashes, slices, word_hashes
 
-#: Pieces are looked up by so many of their words at most; so many items are held by a task at a time.
-MOST_WORDS, ITEMS_AT_ONCE = 8, 5000
+#: The least share of items with as many edits as allowed, spread evenly, that the walks find; items held by a task at a time.
+RECALL, ITEMS_AT_ONCE = 0.99, 5000
+#: Words that a walk passes over at most.
+MOST_WORDS = 5
 #: Characters of scripts written without spaces; each is a word.
 UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 _FILTER_BITS = 22
@@ -33,7 +38,7 @@ class Items:
     keys: np.ndarray  # in order
     owner: np.ndarray  # item and offset of each key
     offset: np.ndarray
-    lengths: list[int]  # numbers of words that keys are made of
+    walks: list[tuple[int, int]]  # words and number of each walk that keys are made of
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -42,21 +47,66 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes(texts, fold_case=True)
 
 
+def walk_plan(size: int, share: float) -> tuple[int, int]:
+    """Words that a walk passes over, and the number of walks, for items of ``size`` words.
+
+    An item without allowed edits is read word by word, once. Else edits leave runs of untouched words between them; a walk finds the item if it
+    stays inside one. The number of walks follows from the chance of that where edits are spread evenly, which leaves the shortest runs.
+    """
+    edits = int(share * size)
+    if not edits:
+        return -size, 1
+    runs = [(size - edits + i) // (edits + 1) for i in range(edits + 1)]
+    length = max(2, min(max(runs), MOST_WORDS))
+    coins = 2 * length - 3
+    missed = 1.0
+    for run in runs:
+        inside = sum(comb(coins, passed) for passed in (length - 2, length - 1) if passed < run) / 2**coins
+        missed *= (1 - inside) ** max(1, run - length + 1)
+    return length, ceil(log(1 - RECALL) / log(missed)) if missed < 1 else 1
+
+
+def walk_keys(words: np.ndarray, length: int, number: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of the steps sampled by a walk from each word on, and the last word it reads; below zero if it passes too few or too many.
+
+    A negative ``length`` stands for a walk that goes on at every step.
+    """
+    last = np.arange(len(words))
+    if length < 0:
+        keys = np.zeros(len(words), np.uint64)
+        runs = run_hashes(words, -length)
+        keys[: len(runs)] = runs
+        last += -length - 1
+        return keys, np.where(last < len(words), last, -1)
+    steps, chance = 2 * length - 2, np.random.default_rng((length, number))
+    coins = words * _U(int(chance.integers(2**62)) * 2 + 1)
+    factors = chance.integers(2**62, size=steps, dtype=np.uint64) * _U(2) + _U(1)
+    factors[chance.integers(1, steps) if steps > 3 else 0] *= _U(steps <= 3)  # this step isn't sampled
+    padded, keys = np.append(words, _U(0)), words * factors[0]
+    coins = np.append(coins, _U(0))
+    for step in range(1, steps):
+        last = last + (coins[last] >> _U(63 - step) & _U(1)).astype(np.int64)
+        if factors[step]:
+            keys += padded[last] * factors[step]
+    passed = last - np.arange(len(words))
+    return mix(keys), np.where((passed >= length - 2) & (last < len(words)), np.where(passed < length, last, -1), -1)
+
+
 def index_items(ids: np.ndarray, texts: list[str], share: float) -> Items:
     flat, at = _words(pa.array(texts, pa.string()))
-    words = [flat[a:b] for a, b in zip(at[:-1], at[1:])]
-    found, lengths = [], set()
-    for i, item in enumerate(words):
-        if len(item):
-            pieces = min(int(share * len(item)) + 1, len(item))
-            length = min(len(item) // pieces, MOST_WORDS)
-            keys = run_hashes(item, length)
-            found += [(keys[offset], i, offset) for offset in (len(item) * piece // pieces for piece in range(pieces))]
-            lengths.add(length)
-    keys = np.array([f[0] for f in found], np.uint64)
+    sizes = np.diff(at)
+    plans = {int(size): walk_plan(int(size), share) for size in np.unique(sizes[sizes > 0])}
+    item = np.repeat(np.arange(len(sizes)), sizes)
+    length, repeats = (np.array([plans[int(n)][k] for n in sizes[item]], np.int64) for k in (0, 1))
+    walks = sorted({(size, number) for size, count in plans.values() for number in range(count)})
+    found = []
+    for size, number in walks:
+        keys, last = walk_keys(flat, size, number)
+        use = np.flatnonzero((length == size) & (repeats > number) & (last >= 0) & (last < at[item + 1]))
+        found.append((keys[use], item[use], use - at[item[use]]))
+    keys, owner, offset = map(np.concatenate, zip(*found)) if found else (np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 2)
     order = np.argsort(keys, kind="stable")
-    owner, offset = (np.array([f[k] for f in found], np.int64)[order] for k in (1, 2))
-    return Items(np.asarray(ids), words, keys[order], owner, offset, sorted(lengths))
+    return Items(np.asarray(ids), [flat[a:b] for a, b in zip(at[:-1], at[1:])], keys[order], owner[order], offset[order], walks)
 
 
 def edits_within(item: np.ndarray, text: np.ndarray, most: int) -> int | None:
@@ -77,13 +127,14 @@ def _matches(words: np.ndarray, at: np.ndarray, items: Items, share: float) -> d
     known[(items.keys >> _U(64 - _FILTER_BITS)).astype(np.int64)] = True
     found: dict[tuple[int, int], int] = {}
     tried = set()
-    for length in items.lengths:
-        start, _ = run_starts(at, length)
-        keys = run_hashes(words, length)[start]
-        likely = np.flatnonzero(known[(keys >> _U(64 - _FILTER_BITS)).astype(np.int64)])
+    for length, number in items.walks:
+        keys, last = walk_keys(words, length, number)
+        likely = np.flatnonzero(known[(keys >> _U(64 - _FILTER_BITS)).astype(np.int64)] & (last >= 0))
         low, high = np.searchsorted(items.keys, keys[likely]), np.searchsorted(items.keys, keys[likely], "right")
-        for place, a, b in zip(start[likely[high > low]], low[high > low], high[high > low]):
+        for place, a, b in zip(likely[high > low], low[high > low], high[high > low]):
             text = int(np.searchsorted(at, place, "right")) - 1
+            if last[place] >= at[text + 1]:
+                continue
             for k in range(a, b):
                 item, begin = int(items.owner[k]), int(place - items.offset[k])
                 if (item, begin) in tried or found.get((text, item)) == 0:
@@ -100,7 +151,7 @@ def _matches(words: np.ndarray, at: np.ndarray, items: Items, share: float) -> d
 def contaminated(documents: DataFrame, benchmark: DataFrame, share: float = 0.15) -> DataFrame:
     """Pairs (doc_id, item_id, edits): the whole text holds the item with at most ``share`` of its words edited.
 
-    A-Z counts as a-z. Null texts and items without words match nothing; an item too short for an edit
+    Of items with as many edits as allowed about ``RECALL`` are found, with fewer edits more. A-Z counts as a-z. Null texts and items without words match nothing; an item too short for an edit
     matches word for word. Documents are read once for each 5,000 items of ``benchmark`` (item_id, text).
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text").where("text is not null")
@@ -110,7 +161,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, share: float = 0.15
     def search(items: Items) -> DataFrame:
         def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in slices(batches, "text"):
-                if not items.lengths:
+                if not items.walks:
                     continue
                 words, at = _words(part.column("text"))
                 found = _matches(words, at, items, share)
