@@ -4,12 +4,9 @@ Two sets that reach a high similarity differ in at most k shingles, k following
 domain of shingles is dealt into groups of three parts, so many that some group has at most
 one difference; leaving out each part of a group in turn then gives a signature that both sets share.
 Sets are signed once per band of sizes, and sets near a band's edge in the next one as well.
-Below 90 percent there would be a signature for nearly every word. There a
+Below 90 percent such parts would hold so few shingles that one common passage makes candidates. There a
 signature joins the least of all shingles under several orders (MinHash), which similar sets alone often share.
-
-Sets that share a signature are neighbours in the order of signatures. Each is compared with its neighbours first, which links nearly all
-copies; of the signatures that still join unlinked sets, all pairs are compared by sketches in blocks. A pair whose sketches
-are close is verified by its texts, unless other links already connect it.
+Documents that share signatures are compared exactly, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -17,11 +14,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comeback.llm.graph import components, links_by_key
@@ -32,10 +28,10 @@ BAND_RATIO = 1.5
 #: Below 90 percent, the share of pairs right at the similarity that may have no common signature.
 MISSED = 1e-6
 MOST_DEALS = 32
-#: Sets of one signature that are compared with each other at a time.
-BLOCK_SETS = 2000
+#: Shingles that one task compares at a time, for each of two blocks.
+BLOCK_SHINGLES = 1_000_000
 _U = np.uint64
-_SKETCH_BITS = 1024
+_SKETCH_BITS = 2048
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -122,20 +118,6 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
-def _sketch(shingles: np.ndarray) -> bytes:
-    """Bits of which no more differ between two sets than shingles do."""
-    odd = np.bincount((mix(shingles) >> _U(54)).astype(np.int64), minlength=_SKETCH_BITS) & 1
-    return np.packbits(odd.astype(bool)).tobytes()
-
-
-def _sketches(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, _SKETCH_BITS // 64)
-
-
-def _may_link(apart: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
-    return (100 + percent) * apart.astype(np.int64) <= (100 - percent) * sizes
-
-
 def _profiles(documents: DataFrame, words: int, percent: int) -> DataFrame:
     def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -145,152 +127,85 @@ def _profiles(documents: DataFrame, words: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("doc_id"),
-                    part.column("text_key"),
+                    part.column("row_key"),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([int(s.sum().view(np.int64)) for s in sets], pa.int64()),
                     pa.array([int(mix(s).sum().view(np.int64)) for s in sets], pa.int64()),
-                    pa.array([_sketch(s) for s in sets], pa.binary()),
                     pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(np.concatenate(signed))),
                 ],
-                names=["doc_id", "text_key", "n_shingles", "set_a", "set_b", "sketch", "signatures"],
+                names=["doc_id", "row_key", "n_shingles", "set_a", "set_b", "signatures"],
             )
 
-    return documents.mapInArrow(
-        profiles, "doc_id long, text_key long, n_shingles long, set_a long, set_b long, sketch binary, signatures array<long>"
-    )
-
-
-def _pairs(rows: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add the columns of ``sets`` (node, ...) to both nodes of each pair (a, b), as a_... and b_..."""
-    for end in ("a", "b"):
-        rows = rows.join(sets.select(F.col("node").alias(end), *[F.col(c).alias(f"{end}_{c}") for c in sets.columns if c != "node"]), end)
-    return rows
-
-
-def _close_neighbours(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            apart = np.bitwise_count(_sketches(batch["a_sketch"]) ^ _sketches(batch["b_sketch"])).sum(1, dtype=np.int32)
-            keep = _may_link(apart, batch["a_n_shingles"].to_numpy() + batch["b_n_shingles"].to_numpy(), percent)
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(apart)], names=["a", "b", "apart"]).filter(pa.array(keep))
-
-    return _pairs(pairs, classes.select("node", "n_shingles", "sketch")).mapInArrow(close, "a long, b long, apart int")
-
-
-def close_pairs(node: np.ndarray, label: np.ndarray, size: np.ndarray, sketch: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Pairs of sets under different labels that may be similar by their sizes and sketches, with the sketches' distance."""
-    order = np.argsort(size, kind="stable")
-    node, label, size, sketch = node[order], label[order], size[order], sketch[order]
-    for begin in range(0, len(node), 64):
-        end = min(begin + 64, len(node))
-        last = int(np.searchsorted(size, 100 * size[end - 1] // percent, "right"))
-        apart = np.bitwise_count(sketch[begin:end, None] ^ sketch[None, begin:last]).sum(2, dtype=np.int32)
-        keep = _may_link(apart, size[begin:end, None] + size[None, begin:last], percent) & (label[begin:end, None] != label[None, begin:last])
-        a, b = np.nonzero(np.triu(keep, 1))
-        yield node[begin + a], node[begin + b], apart[a, b]
-
-
-def _close_in_signatures(classes: DataFrame, near: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """Close pairs among the sets of each signature that joins sets under different labels."""
-    nodes = near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = stored(
-        classes.join(nodes, "node").join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("label"), "n_shingles", "sketch", "signatures")
-    )
-    signed = sets.select(F.explode("signatures").alias("key"), "node", "label")
-    members = F.sum(F.xxhash64("node").cast("decimal(38,0)"))
-    apart = signed.groupBy("key").agg(F.count("*").alias("sets"), members.alias("members"), F.min("label").alias("low"), F.max("label").alias("high"))
-    # Neighbours have been compared, so pairs are done; signatures of the same sets are compared once.
-    keys = apart.where("sets > 2 and low < high").groupBy("sets", "members").agg(F.min("key").alias("key"))
-    blocks = F.ceil(F.col("sets") / BLOCK_SETS).cast("int")
-    own, other = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"), F.col("other")
-    dealt = (
-        signed.join(keys.select("key", blocks.alias("blocks")), "key")
-        .select("key", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"), "blocks")
-        .where((F.col("blocks") <= 2) & (other == 0) | (F.col("blocks") > 2) & (F.col("own") != other))
-        .select("node", F.when(F.col("blocks") <= 2, F.xxhash64("key")).otherwise(F.xxhash64("key", F.least("own", other), F.greatest("own", other))).alias("block"))
-    )
-
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in chain(batches, (None,)):
-            rows = pa.Table.from_batches([b for b in (rest, batch) if b is not None]) if rest or batch else None
-            if not rows:
-                continue
-            rows = rows.combine_chunks().to_batches()[0]
-            block = rows["block"].to_numpy()
-            cuts = np.concatenate(([0], np.flatnonzero(block[1:] != block[:-1]) + 1, [len(block)]))
-            if batch is not None:  # the last block may go on
-                rest, cuts = rows.slice(cuts[-2]), cuts[:-1]
-            columns = [rows[c].to_numpy() for c in ("node", "label", "n_shingles")] + [_sketches(rows["sketch"])]
-            for begin, end in zip(cuts[:-1], cuts[1:]):
-                for a, b, apart in close_pairs(*[c[begin:end] for c in columns], percent):
-                    if len(a):
-                        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(apart)], names=["a", "b", "apart"])
-
-    rows = dealt.join(sets.drop("signatures"), "node").repartition("block").sortWithinPartitions("block")
-    return rows.mapInArrow(compared, "a long, b long, apart int").distinct()
-
-
-def _similar(pairs: DataFrame, classes: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose texts reach the similarity."""
-
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "a_text"):
-            keep = []
-            for own, other in zip(shingle_sets(part["a_text"], words), shingle_sets(part["b_text"], words)):
-                both = len(np.intersect1d(own, other, assume_unique=True))
-                keep.append(100 * both >= percent * (len(own) + len(other) - both))
-            yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = stored(classes.join(nodes, "node").select("node", "doc_id", "text_key"))
-    texts = rows_with_keys(documents, wanted, "doc_id").dropDuplicates(["doc_id", "text_key"])
-    return _pairs(pairs.select("a", "b"), wanted.join(texts, ["doc_id", "text_key"]).select("node", "text")).mapInArrow(similar, "a long, b long")
+    return documents.mapInArrow(profiles, "doc_id long, row_key long, n_shingles long, set_a long, set_b long, signatures array<long>")
+
+
+def linked_within(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each document the smallest one that links of the given similarity lead to."""
+    order = np.lexsort((ids, [len(s) for s in sets]))
+    ids, sets = ids[order], [sets[i] for i in order]
+    size = np.array([len(s) for s in sets])
+    label = ids.copy()
+    # The sketches' distance never exceeds the sets' difference.
+    odd = np.stack([np.bincount((mix(s) >> _U(53)).astype(np.int64), minlength=_SKETCH_BITS) & 1 for s in sets])
+    sketch = np.packbits(odd.astype(bool), axis=1).view(np.uint64)
+    for i in range(len(ids) - 1):
+        last = np.searchsorted(size, 100 * size[i] // percent, "right")
+        near = np.arange(i + 1, last)[label[i + 1 : last] != label[i]]
+        apart = np.bitwise_count(sketch[near] ^ sketch[i]).sum(1, dtype=np.int64)
+        for j in near[(100 + percent) * apart <= (100 - percent) * (size[near] + size[i])]:
+            if label[i] != label[j]:
+                place = np.searchsorted(sets[j], sets[i])
+                place[place == size[j]] = 0
+                both = int((sets[j][place] == sets[i]).sum())
+                if 100 * both >= percent * (size[i] + size[j] - both):
+                    low, high = sorted((label[i], label[j]))
+                    label[label == high] = low
+    back = np.empty_like(label)
+    back[order] = label
+    return back
 
 
 def near_copies(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents (doc_id, text) by links between sets of distinct ``words``-word shingles, A-Z taken as a-z.
 
     Two documents link if 100 * intersection >= ``percent`` * union. Returns doc_id, n_shingles and
-    component_id, the smallest doc_id that links lead to, itself included, and text_key, Spark's xxhash64 of the text. Equal sets are compared once,
+    component_id, the smallest doc_id that links lead to, itself included, and row_key, Spark's xxhash64 of id and text. Equal sets are compared once,
     whatever their number. A document without words or text has no shingles and links with nothing.
     Rows without doc_id are left out; repeated rows are returned as often as they come, and different texts under one doc_id
     are grouped each by itself.
     """
-    documents = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key")).where("doc_id is not null")
+    documents = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").withColumn("row_key", F.xxhash64("doc_id", "text"))
     profiles = stored(_profiles(documents, words, percent))
     same = ["n_shingles", "set_a", "set_b"]
-    first = F.min_by(F.struct("doc_id", "text_key", "sketch", "signatures"), F.struct("doc_id", "text_key"))
-    found = profiles.where("n_shingles > 0").groupBy(same).agg(first.alias("first"))
-    classes = stored(found.select(F.monotonically_increasing_id().alias("node"), *same, "first.*"))
-    near = stored(links_by_key(classes.select(F.explode("signatures").alias("key"), "node")))
-
-    links, labels = None, None
-    for search in (lambda: _close_neighbours(near, classes, percent), lambda: _close_in_signatures(classes, near, labels, percent)):
-        pairs, tried = stored(search()), 4
-        while not pairs.isEmpty():
-            # The closest pairs of each set go first; they connect most of the others.
-            ranked = stored(pairs.withColumn("place", F.row_number().over(Window.partitionBy("a").orderBy("apart", "b"))))
-            new = stored(_similar(ranked.where(F.col("place") <= tried), classes, documents, words, percent))
-            links = new if links is None else links.unionByName(new)
-            labels = stored(components(links))
-            ends = _pairs_left(ranked.where(F.col("place") > tried), labels)
-            pairs, tried = stored(ends), 8 * tried
-        if labels is None:
-            labels = classes.select("node", F.col("node").alias("component")).limit(0)
-    grouped = classes.join(labels, "node", "left").select(*same, "doc_id", F.coalesce("component", "node").alias("component"))
-    least = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    joined = profiles.select("doc_id", "text_key", *same).join(grouped.drop("doc_id").join(least, "component"), same, "left")
-    return joined.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_key")
-
-
-def _pairs_left(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs that ``labels`` (node, component) don't connect."""
-    for end in ("a", "b"):
-        pairs = pairs.join(labels.select(F.col("node").alias(end), F.col("component").alias(f"{end}_label")), end, "left")
-    return pairs.where(F.coalesce("a_label", "a") != F.coalesce("b_label", "b")).select("a", "b", "apart")
+    classes = stored(profiles.where("n_shingles > 0").groupBy(same).agg(F.min("row_key").alias("first_key")))
+    signed = rows_with_keys(profiles, classes.withColumnRenamed("first_key", "row_key"), "row_key")
+    near = stored(components(links_by_key(signed.select(F.explode("signatures").alias("key"), F.col("row_key").alias("node")))))
+
+    def compared(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        ids = group.column("row_key").to_numpy()
+        label = linked_within(ids, shingle_sets(group.column("text").combine_chunks(), words), percent)
+        use = label != ids
+        return pa.table({"a": label[use], "b": ids[use]})
+
+    sizes = near.join(classes.select(F.col("first_key").alias("node"), "n_shingles"), "node")
+    blocks = sizes.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    own, other = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"), F.col("other")
+    dealt = (
+        near.join(blocks, "component")
+        .select(F.col("node").alias("row_key"), "component", "blocks", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .where((F.col("blocks") == 1) | (F.col("own") != other))
+        .select("row_key", "component", F.least("own", other).alias("i"), F.greatest("own", other).alias("j"))
+    )
+    texts = rows_with_keys(documents, near.withColumnRenamed("node", "row_key"), "row_key").dropDuplicates(["row_key"])
+    links = texts.join(dealt, "row_key").groupBy("component", "i", "j").applyInArrow(compared, "a long, b long")
+    linked = components(links).withColumnRenamed("node", "first_key")
+    joined = profiles.select("doc_id", "row_key", *same).join(classes.join(linked, "first_key", "left"), same, "left")
+    grouped = stored(joined.select("doc_id", "n_shingles", "row_key", F.coalesce("component", "first_key", "row_key").alias("group")))
+    least = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    return grouped.join(least, "group").select("doc_id", "n_shingles", "component_id", "row_key")
 
 
 def near_copy_groups(spark: SparkSession, location: str) -> DataFrame:
     """The group of each document under links of nine tenths of its three-word shingles."""
-    return near_copies(spark.read.parquet(f"{location}/documents.parquet"), words=3, percent=90).drop("text_key")
+    return near_copies(spark.read.parquet(f"{location}/documents.parquet"), words=3, percent=90).drop("row_key")

@@ -18,9 +18,9 @@ def _groups(texts, words, percent):
     return label
 
 
-@pytest.mark.parametrize("block", [25, 2000])
+@pytest.mark.parametrize("block", [2000, 1_000_000])
 def test_partly_similar_copies_equal_all_pairs(spark, monkeypatch, block):
-    monkeypatch.setattr(near_copies, "BLOCK_SETS", block)
+    monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", block)
     rng = np.random.default_rng(8)
     texts = []
     for _ in range(250):  # made-up copies of one text, some too far apart to link
