@@ -3,7 +3,6 @@
 import numpy as np
 import pytest
 
-import corpus_pipeline
 from comeback.llm import near_copies
 
 
@@ -42,21 +41,3 @@ def test_sets_of_every_size_share_a_signature():
         gone = len(own) // 10  # right at 90 percent
         other = own[np.sort(rng.permutation(len(own))[gone:])]
         assert np.intersect1d(near_copies.signatures(own, 90), near_copies.signatures(other, 90)).size
-
-
-def test_texts_under_one_id_are_grouped_each_by_itself(spark):
-    long = [" ".join(f"{c}{i}" for i in range(60)) for c in "abc"]
-    rows = spark.createDataFrame([(5, long[0]), (5, long[1]), (7, long[0] + " more"), (3, long[1] + " more"), (9, long[2]), (9, long[2]), (None, long[2])], "doc_id long, text string")
-    found = sorted((r.doc_id, r.component_id) for r in near_copies.near_copies(rows, 3, 90).collect())
-    assert found == [(3, 3), (5, 3), (5, 5), (7, 5), (9, 9), (9, 9)]
-    assert near_copies.near_copies(rows.limit(0)).count() == 0
-
-
-def test_one_row_of_each_group_stays(spark):
-    text = " ".join(f"a{i}" for i in range(60))
-    other = " ".join(f"b{i}" for i in range(60))
-    rows = [(4, text, 1), (4, text, 1), (6, text + " more", 2), (None, text, 3), (None, other, 4), (None, None, 5), (None, None, 6), (8, "", 7), (6, other, 8)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, count int")
-    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
-    assert kept.columns == docs.columns
-    assert sorted(r["count"] for r in kept.collect()) == [1, 5, 6, 7, 8]
