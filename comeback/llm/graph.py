@@ -2,50 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comeback.llm.scratch import stored
 
 
-def links_by_key(rows: DataFrame) -> DataFrame:
-    """Links (a, b) that connect all nodes of ``rows`` (key long, node long) with an equal key.
-
-    Rows are sorted by key and node over range partitions, so a very common key spreads over several
-    of them. Each task links neighbours as they pass and tells its first and last row, by
-    which runs that go on in another partition are tied together.
-    """
-
-    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def out(key: list, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(key, pa.int64()), pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["key", "a", "b"])
-
-        key, node, first = np.zeros(0, np.int64), np.zeros(0, np.int64), None
-        for batch in batches:
-            key = np.concatenate((key[-1:], batch.column("key").to_numpy()))
-            node = np.concatenate((node[-1:], batch.column("node").to_numpy()))
-            if first is None and len(key):
-                first = key[0], node[0]
-            same = (key[1:] == key[:-1]) & (node[1:] != node[:-1])
-            pairs = np.unique(np.stack((node[:-1][same], node[1:][same]), 1), axis=0)
-            if len(pairs):
-                yield out([None] * len(pairs), pairs[:, 0], pairs[:, 1])
-        if first:
-            nodes = np.array([first[1], node[-1]])
-            yield out([first[0], key[-1]], nodes, nodes)
-
-    found = stored(
-        rows.select("key", "node").repartitionByRange("key", "node").sortWithinPartitions("key", "node").mapInArrow(neighbours, "key long, a long, b long")
-    )
-    ends = found.where("key is not null").select("key", "a")
-    across = ends.join(ends.groupBy("key").agg(F.min("a").alias("b")), "key").where("a != b").select("a", "b")
-    return found.where("key is null").select("a", "b").unionByName(across).distinct()
-
-
 def components(links: DataFrame) -> DataFrame:
     """Each linked node with the smallest node it is connected to: (node, component).
 

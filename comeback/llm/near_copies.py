@@ -6,7 +6,9 @@ one difference; leaving out each part of a group in turn then gives a signature
 Sets are signed once per band of sizes, and sets near a band's edge in the next one as well.
 Below 90 percent such parts would hold so few shingles that one common passage makes candidates. There a
 signature joins the least of all shingles under several orders (MinHash), which similar sets alone often share.
-Documents that share signatures are compared exactly, in blocks of bounded size.
+Of documents that share a signature, only those whose sketches are close enough become candidates: in a large corpus
+some signature of almost any text also stands in an unrelated one, and such links would chain the corpus together.
+Candidates are compared exactly, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -14,13 +16,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from comeback.llm.graph import components, links_by_key
+from comeback.llm.graph import components
 from comeback.llm.scratch import rows_with_keys, stored
 from comeback.llm.words import mix, run_hashes, slices, word_hashes
 
@@ -33,6 +36,8 @@ MISSED = 1e-6
 MOST_DEALS = 32
 #: Shingles that one task compares at a time, for each of two blocks.
 BLOCK_SHINGLES = 1_000_000
+#: Sets under one signature beyond which all of them are candidates of each other, without a look at their sketches.
+MOST_SKETCHED = 20_000
 _U = np.uint64
 _SKETCH_BITS = 2048
 
@@ -126,6 +131,22 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    """Bits of which no more differ between two sets than shingles do."""
+    odd = np.bincount((mix(shingles) >> _U(53)).astype(np.int64), minlength=_SKETCH_BITS) & 1
+    return np.packbits(odd.astype(bool)).tobytes()
+
+
+def _sketches(values: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(values), np.uint64).reshape(-1, _SKETCH_BITS // 64)
+
+
+def _may_link(size: np.ndarray, sketch: np.ndarray, other_size: np.ndarray, other_sketch: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets can be similar, by their sizes and sketches; similar ones always can."""
+    apart = np.bitwise_count(sketch ^ other_sketch).sum(-1, dtype=np.int64)
+    return (100 + percent) * np.maximum(apart, abs(size - other_size)) <= (100 - percent) * (size + other_size)
+
+
 def _profiles(documents: DataFrame, words: int, percent: int) -> DataFrame:
     def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -138,12 +159,73 @@ def _profiles(documents: DataFrame, words: int, percent: int) -> DataFrame:
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([int(s.sum().view(np.int64)) for s in sets], pa.int64()),
                     pa.array([int(mix(s).sum().view(np.int64)) for s in sets], pa.int64()),
+                    pa.array([_sketch(s) for s in sets], pa.binary()),
                     pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(np.concatenate(signed))),
                 ],
-                names=["doc_id", "n_shingles", "set_a", "set_b", "signatures"],
+                names=["doc_id", "n_shingles", "set_a", "set_b", "sketch", "signatures"],
             )
 
-    return documents.mapInArrow(profiles, "doc_id long, n_shingles long, set_a long, set_b long, signatures array<long>")
+    return documents.mapInArrow(profiles, "doc_id long, n_shingles long, set_a long, set_b long, sketch binary, signatures array<long>")
+
+
+def _chains(size: np.ndarray, sketch: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Links, as places, that connect all sets between which a chain of possibly similar ones runs."""
+    left, reached = np.arange(len(size)), []
+    while len(left):
+        if not reached:
+            reached, left = [left[0]], left[1:]
+        own = reached.pop()
+        near = _may_link(size[own], sketch[own], size[left], sketch[left], percent)
+        if near.any():
+            yield own, left[near]
+            reached.extend(left[near])
+            left = left[~near]
+
+
+def candidate_links(signed: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect all sets which share a signature and may be similar.
+
+    ``signed`` has a row per set: doc_id, n_shingles, sketch and signatures.
+    """
+    by_key = Window.partitionBy("key")
+    total = F.sum(F.shiftright(F.xxhash64("node"), 32)).over(by_key)
+    keys = signed.select(F.explode("signatures").alias("key"), F.col("doc_id").alias("node"))
+    keys = keys.select("node", F.min("node").over(by_key).alias("low"), F.max("node").over(by_key).alias("high"), total.alias("total"))
+    # Near copies share many signatures; those of the same sets are looked at once.
+    shared = stored(keys.where("low < high").select(F.xxhash64("low", "high", "total").alias("members"), "node").distinct())
+
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in chain((b for b in batches if b.num_rows), (None,)):
+            if batch is not None:
+                held.append(batch)
+                if batch["members"][-1] == held[0]["members"][0]:
+                    continue
+            if not held:
+                return
+            rows = pa.Table.from_batches(held)
+            members = rows["members"].to_numpy()
+            end = len(members) if batch is None else int(np.searchsorted(members, members[-1]))  # the last ones may go on
+            held, rows, members = rows.slice(end).to_batches(), rows.slice(0, end), members[:end]
+            node, size, sketch = rows["node"].to_numpy(), rows["n_shingles"].to_numpy(), _sketches(rows["sketch"].to_pylist())
+            same = members[1:] == members[:-1]
+            near = same & _may_link(size[1:], sketch[1:], size[:-1], sketch[:-1], percent)
+            cuts = np.concatenate(([0], np.flatnonzero(~same) + 1, [end]))
+            group = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
+            apart = np.zeros(len(cuts) - 1, bool)
+            apart[group[1:][same & ~near]] = True
+            apart &= np.diff(cuts) <= MOST_SKETCHED
+            use = same & ~apart[group[1:]]
+            a, b = [node[:-1][use]], [node[1:][use]]
+            for i in np.flatnonzero(apart & (np.diff(cuts) > 2)):
+                own = slice(cuts[i], cuts[i + 1])
+                for place, others in _chains(size[own], sketch[own], percent):
+                    a.append(np.full(len(others), node[own][place]))
+                    b.append(node[own][others])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], names=["a", "b"])
+
+    sets = signed.select(F.col("doc_id").alias("node"), "n_shingles", "sketch")
+    return shared.join(sets, "node").repartition("members").sortWithinPartitions("members", "node").mapInArrow(linked, "a long, b long")
 
 
 def linked_within(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -153,8 +235,7 @@ def linked_within(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.n
     size = np.array([len(s) for s in sets])
     label = ids.copy()
     # The sketches' distance never exceeds the sets' difference.
-    odd = np.stack([np.bincount((mix(s) >> _U(53)).astype(np.int64), minlength=_SKETCH_BITS) & 1 for s in sets])
-    sketch = np.packbits(odd.astype(bool), axis=1).view(np.uint64)
+    sketch = _sketches([_sketch(s) for s in sets])
     for i in range(len(ids) - 1):
         last = np.searchsorted(size, 100 * size[i] // percent, "right")
         near = np.arange(i + 1, last)[label[i + 1 : last] != label[i]]
@@ -185,7 +266,7 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 80) -> Data
     same = ["n_shingles", "set_a", "set_b"]
     classes = stored(profiles.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("first_id")))
     signed = rows_with_keys(profiles, classes.withColumnRenamed("first_id", "doc_id"), "doc_id")
-    near = stored(components(links_by_key(signed.select(F.explode("signatures").alias("key"), F.col("doc_id").alias("node")))))
+    near = stored(components(candidate_links(signed, percent)))
 
     def compared(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()

@@ -41,3 +41,14 @@ def test_sets_of_every_size_share_a_signature():
         gone = len(own) // 10  # right at 90 percent
         other = own[np.sort(rng.permutation(len(own))[gone:])]
         assert np.intersect1d(near_copies.signatures(own, 90), near_copies.signatures(other, 90)).size
+
+
+def test_unrelated_sets_under_one_signature_are_no_candidates(spark):
+    rng = np.random.default_rng(10)
+    rows, first = [], rng.integers(0, 2**63, 400, dtype=np.uint64)
+    for i in range(60):  # three sets in a row differ in a few shingles, the next three are others
+        first = rng.integers(0, 2**63, 400, dtype=np.uint64) if i % 3 == 0 else np.concatenate((first[5:], rng.integers(0, 2**63, 5, dtype=np.uint64)))
+        rows.append((i, 400, bytearray(near_copies._sketch(first)), [7]))
+    signed = spark.createDataFrame(rows, "doc_id long, n_shingles long, sketch binary, signatures array<long>")
+    found = near_copies.components(near_copies.candidate_links(signed.unionByName(signed), 90)).collect()
+    assert sorted((r.node, r.component) for r in found) == [(i, i - i % 3) for i in range(60)]
