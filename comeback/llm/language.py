@@ -124,13 +124,12 @@ def train(documents: DataFrame, per_language: int = 300, most_texts: int = 6000)
     return fit(sample["text"].tolist(), sample["lang"].tolist(), max(256, 2 * sample["lang"].nunique()))
 
 
-def with_least_evidence(model: LanguageModel, documents: DataFrame, most: int = 5000) -> LanguageModel:
+def with_least_evidence(model: LanguageModel, documents: DataFrame) -> LanguageModel:
     """Let ``model`` reject texts with less than half the evidence that all but a thousandth of labelled ``documents`` have.
 
-    The documents must not be among those it was trained on; at most ``most`` are read.
+    The documents must not be among those it was trained on. All of them count.
     """
-    known = documents.where(F.col("text").isNotNull() & F.col("lang").isin(model.languages))
-    ids = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    known = documents.where(F.col("text").isNotNull() & F.col("lang").isin(model.languages)).select("text", "lang")
 
     def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for wide in slices(batches, "text", 1 << 20):
@@ -139,10 +138,10 @@ def with_least_evidence(model: LanguageModel, documents: DataFrame, most: int =
                 found, some = presence(part.column("text").to_pylist())
                 best, _, evidence = judged(found, model)
                 right = some & (np.array(model.languages, object)[best] == np.array(part.column("lang").to_pylist(), object))
-                yield pa.RecordBatch.from_arrays([pa.array(evidence[right].astype(float))], names=["evidence"])
+                # Half precision leaves few different values to count, however many documents there are.
+                yield pa.RecordBatch.from_arrays([pa.array(evidence[right].astype(np.float16).astype(float))], names=["evidence"])
 
-    sample = known.select("doc_id", "text", "lang").join(F.broadcast(ids), "doc_id", "left_semi").select("text", "lang")
-    lowest = sample.mapInArrow(weighed, "evidence double").agg(F.percentile("evidence", F.lit(0.001))).first()[0]
+    lowest = known.mapInArrow(weighed, "evidence double").agg(F.percentile("evidence", F.lit(0.001))).first()[0]
     return model if lowest is None else replace(model, least=lowest / 2)
 
 
