@@ -47,15 +47,15 @@ def word_paths(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     ends[:-1] &= ~inside[1:] | edge[1:-1]
     begin, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     if not len(begin):
-        return np.zeros((0, LONGEST), np.int64), pa.array([], pa.string()), np.zeros(0, np.uint64)
+        return np.zeros((0, LONGEST), np.int32), pa.array([], pa.string()), np.zeros(0, np.uint64)
     offsets = np.concatenate(([0], np.cumsum(end - begin))).astype(np.int32)
     words = pa.StringArray.from_buffers(len(begin), pa.py_buffer(offsets), pa.py_buffer(data[inside])).dictionary_encode()
     hashes = word_hashes(pa.array([" ".join(words.dictionary.to_pylist())], pa.large_string()))[0]
     order = np.argsort(hashes, kind="stable")
-    label = np.empty(len(order), np.int64)
+    label = np.empty(len(order), np.int32)
     label[order] = np.arange(1, len(order) + 1)
     piece = np.cumsum(_PIECE_ENDS[data] | edge[:-1])[begin]
-    paths = np.zeros((len(begin), LONGEST), np.int64)
+    paths = np.zeros((len(begin), LONGEST), np.int32)
     paths[:, 0] = label[words.indices.to_numpy()]
     for k in range(1, LONGEST):
         paths[:-k, k] = np.where(piece[k:] == piece[:-k], paths[k:, 0], 0)
@@ -64,14 +64,15 @@ def word_paths(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
 
 def _keys(paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Two numbers that order paths by their labels."""
-    return paths[..., 0] << 32 | paths[..., 1], paths[..., 2] << 32 | paths[..., 3]
+    return tuple(paths[..., k].astype(np.int64) << 32 | paths[..., k + 1] for k in (0, 2))
 
 
 def count_paths(paths: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct paths in order, with the sums of their weights."""
     high, low = _keys(paths)
     order = np.lexsort((low, high))
-    high, low = high[order], low[order]
+    high = high[order]
+    low = low[order]
     new = np.flatnonzero(np.concatenate(([True], (high[1:] != high[:-1]) | (low[1:] != low[:-1])))[: len(order)])
     return paths[order[new]], np.add.reduceat(weights[order], new) if len(new) else weights
 
@@ -109,9 +110,9 @@ def pack(paths: np.ndarray, weights: np.ndarray, words: pa.Array) -> tuple[bytes
 def unpack(shared: bytes, labels: bytes, weights: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The paths and weights of an automaton."""
     own = np.arange(LONGEST) >= np.frombuffer(shared, np.uint8)[:, None]
-    paths = np.zeros(own.shape, np.int64)
+    paths = np.zeros(own.shape, np.int32)
     paths[own] = _read(labels, int(own.sum()))
-    last = np.maximum.accumulate(np.where(own, np.arange(len(own))[:, None], 0), axis=0)
+    last = np.maximum.accumulate(np.where(own, np.arange(len(own), dtype=np.int32)[:, None], np.int32(0)), axis=0)
     return np.take_along_axis(paths, last, axis=0), _read(weights, len(own)).astype(np.int64)
 
 
@@ -155,13 +156,14 @@ def phrase_counts(documents: DataFrame, least: int = 30) -> tuple[DataFrame, Dat
     def unite(key: tuple, group: pa.Table) -> pa.Table:
         lists = [w.decode().split("\n") for w in group["words"].to_pylist()]
         words = pa.array([w for own in lists for w in own], pa.string()).dictionary_encode()
-        number, begin, paths, weights = words.indices.to_numpy().astype(np.int64) + 1, 0, [], []
+        number, begin, paths, weights = words.indices.to_numpy() + np.int32(1), 0, [], []
         for own, *packed in zip(lists, *(group[c].to_pylist() for c in ("shared", "labels", "weights"))):
             found, times = unpack(*packed)
-            paths.append(np.concatenate(([0], number[begin : begin + len(own)]))[found])
+            paths.append(np.concatenate((np.zeros(1, np.int32), number[begin : begin + len(own)]))[found])
             weights.append(times)
             begin += len(own)
-        paths, weights = count_paths(np.concatenate(paths), np.concatenate(weights))
+        paths, weights = np.concatenate(paths), np.concatenate(weights)  # the single automata are let go before the sort
+        paths, weights = count_paths(paths, weights)
         hashes = np.concatenate((np.zeros(1, np.uint64), word_hashes(pa.array([" ".join(words.dictionary.to_pylist())], pa.large_string()))[0]))
         text, place = np.array(["", *words.dictionary.to_pylist()], object), key[1].as_py()
         phrases, sizes, counts = [None], [0], [int(weights.sum())]

@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from comeback.llm import phrases
@@ -57,3 +58,10 @@ def test_phrases_of_documents(spark, data_dir, size):
     folder = f"{data_dir}/{size}"
     rows = spark.read.parquet(f"{folder}/documents.parquet").collect()
     assert sorted(tuple(r) for r in phrases.corpus_phrases(spark, folder).collect()) == plain([(d.lang, d.text) for d in rows])
+
+
+def test_paths_take_sixteen_bytes():
+    paths, words, _ = phrases.word_paths(pa.array(["one two three", None, "two. one"]))
+    packed = phrases.pack(*phrases.count_paths(paths, np.ones(len(paths), np.int64)), words)
+    for found in (paths, phrases.unpack(*packed[:3])[0]):
+        assert found.nbytes == 16 * len(found) == 80
